@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever broadcast on the strength of a count.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join with ``small`` broadcast when a count proves it small; otherwise a normal
+    shuffle join, left to adaptive execution."""
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

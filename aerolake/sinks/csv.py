@@ -11,10 +11,24 @@ def write_csv_table(df: DataFrame, path: str, order_by: list) -> None:
 
     A global sort range-partitions the rows, so part files are written in parallel
     and concatenate, in name order, to the sorted table. NULL is written as an empty
-    field and read back as NULL.
+    field and read back as NULL; leading and trailing spaces are kept.
     """
-    df.orderBy(*order_by).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.orderBy(*order_by)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

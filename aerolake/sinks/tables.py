@@ -96,28 +96,35 @@ def merge_rows(
     """Upsert semantics as a full outer join.
 
     New keys are inserted; existing keys get ``update_cols`` from the update, even
-    NULL; other columns keep the existing value (NULL for new keys). With
-    ``order_by`` (columns stored in both), an update only replaces an existing row
-    that is not newer by that order, so replays and out-of-order batches converge.
+    NULL; other columns keep the existing value. A new key takes every other column
+    the update carries (such as a partition column derived from the key) and NULL for
+    the rest. With ``order_by`` (columns stored in both), an update only replaces an
+    existing row that is not newer by that order, so replays and out-of-order batches
+    converge.
     """
     order_by = order_by or []
-    upd = updates.select(*keys, *update_cols, *[c for c in order_by if c not in update_cols])
-    upd = upd.withColumn("_matched", F.lit(True))
+    carried = [c for c in updates.columns if c in existing.columns and c not in keys]
+    upd = updates.select(*keys, *carried).withColumn("_matched", F.lit(True))
     cols = [c for c in existing.columns if c not in keys]
-    old = existing.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in cols])
+    old = existing.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in cols]).withColumn(
+        "_present", F.lit(True)
+    )
     joined = old.join(upd, keys, "full_outer")
+    present = F.coalesce(F.col("_present"), F.lit(False))
     take_new = F.coalesce(F.col("_matched"), F.lit(False))
     if order_by:
         old_order = F.struct(*[F.col(f"_old_{c}") for c in order_by])
         new_order = F.struct(*[F.col(c) for c in order_by])
-        old_absent = F.col(f"_old_{order_by[0]}").isNull()
-        take_new = take_new & (old_absent | (new_order >= old_order))
+        old_unordered = F.col(f"_old_{order_by[0]}").isNull()
+        take_new = take_new & (~present | old_unordered | (new_order >= old_order))
     out = []
     for c in existing.columns:
         if c in keys:
             out.append(F.col(c))
         elif c in update_cols or c in order_by:
             out.append(F.when(take_new, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c))
+        elif c in carried:
+            out.append(F.when(present, F.col(f"_old_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(f"_old_{c}").alias(c))
     return joined.select(*out)

@@ -25,7 +25,7 @@ from aerolake.operators import traffic as tf
 from aerolake.operators.fuel import clean_fuel_rates as _clean_fuel_rates
 from aerolake.operators.fuel import latest_fuel_rates
 from aerolake.plans import pipelines as pl
-from aerolake.runtime import new_run_dir
+from aerolake.runtime import ensure_checkpoint_dir, new_run_dir
 from aerolake.sinks import tables as st
 from aerolake.sinks.csv import read_csv_table, write_csv_table
 from aerolake.sources import tables as tb
@@ -491,3 +491,20 @@ def statistics_csv_export(spark: SparkSession, root: str) -> DataFrame:
     path = st.layer_path(out, "exports", "statistics")
     write_csv_table(ac.aircraft_statistics(_obs(spark, root)), path, ["icao"])
     return read_csv_table(spark, path, STATISTICS_SCHEMA)
+
+
+def emitter_category_model(spark: SparkSession, root: str) -> DataFrame:
+    """Categories of every address: reported, else predicted by a model trained on the
+    rest. The fitted model and its held-out accuracy are saved under the work folder."""
+    from aerolake.operators.category_model import categorize, fit_category_model, profile_features
+
+    out = new_run_dir(spark, "emitter_category_model")
+    ensure_checkpoint_dir(spark)
+    features = profile_features(_obs(spark, root)).checkpoint()
+    fitted = fit_category_model(features)
+    fitted.model.write().save(f"{out}/model")
+    spark.createDataFrame(
+        [(fitted.holdout_accuracy, fitted.majority_rate, fitted.holdout_size)],
+        "holdout_accuracy double, majority_rate double, holdout_size long",
+    ).write.parquet(f"{out}/quality")
+    return categorize(features, fitted)

@@ -211,7 +211,7 @@ def registry_load(spark: SparkSession, lines: DataFrame, root: str, registry_pat
         update_cols=list(REGISTRY_COLUMNS),
         order_by=["load_day", "line_no"],
     )
-    return spark.read.parquet(layer_path(root, "reports", "aircraft-db-skipped"))
+    return skipped
 
 
 class NotAJsonObject(ValueError):

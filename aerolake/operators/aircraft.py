@@ -7,7 +7,7 @@ shared by ground vehicles -- is reduced to one row per task before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import (
@@ -91,13 +91,14 @@ def registration_changes(obs: DataFrame) -> DataFrame:
         F.max("now").alias("last_now"),
         F.count(F.lit(1)).alias("reports"),
     )
-    varying = (
-        combos.groupBy("hex")
-        .agg(F.count_distinct("r").alias("_nr"), F.count_distinct("t").alias("_nt"))
+    # Combinations per address are few, so a window over them is small.
+    per_hex = Window.partitionBy("hex")
+    return (
+        combos.withColumn("_nr", F.size(F.collect_set("r").over(per_hex)))
+        .withColumn("_nt", F.size(F.collect_set("t").over(per_hex)))
         .filter((F.col("_nr") > 1) | (F.col("_nt") > 1))
-        .select("hex")
+        .drop("_nr", "_nt")
     )
-    return combos.join(varying, "hex", "left_semi")
 
 
 def enrich_aircraft(first: DataFrame, registry: DataFrame) -> DataFrame:

@@ -61,3 +61,14 @@ def rank_within(df: DataFrame, key: str, order: list, name: str = "rank") -> Dat
     ranked = global_rank(df, [F.asc(key), *order], name="_g")
     firsts = ranked.groupBy(key).agg(F.min("_g").alias("_first"))
     return ranked.join(firsts, key).withColumn(name, F.col("_g") - F.col("_first") + 1).drop("_g", "_first")
+
+
+def paginate(df: DataFrame, order: list, num_results: int, page: int) -> DataFrame:
+    """One zero-based page of ``df`` in ``order``: rows ``page*num_results`` onwards.
+
+    Planned as a top-k (each task keeps at most ``(page+1)*num_results`` rows), so no
+    full sort of the table is needed. Negative arguments are rejected.
+    """
+    if num_results < 0 or page < 0:
+        raise ValueError("num_results and page must not be negative")
+    return df.orderBy(*order).offset(page * num_results).limit(num_results)

@@ -34,13 +34,14 @@ def grid_traffic_density(obs: DataFrame) -> DataFrame:
 def heavy_hitter_addresses(obs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Addresses holding at least ``min_share`` of all reports with an address.
 
-    The total is a scalar subquery, computed once and read by every task.
+    The total is a scalar subquery over the per-address counts, computed once.
     """
     rows = obs.filter(F.col("hex").isNotNull())
-    total = rows.agg(F.count(F.lit(1))).scalar()
     per_hex = rows.groupBy("hex").agg(
         F.count(F.lit(1)).alias("reports"), F.count_distinct("source_file").alias("files")
     )
+    # Summed from the per-address counts, so the subquery reuses their shuffle.
+    total = per_hex.agg(F.sum("reports")).scalar()
     return (
         per_hex.withColumn("share", F.col("reports") / total)
         .filter(F.col("share") >= min_share)
@@ -50,19 +51,20 @@ def heavy_hitter_addresses(obs: DataFrame, min_share: float = 0.01) -> DataFrame
 
 def non_icao_addresses(obs: DataFrame) -> DataFrame:
     """Per '~'-flagged address: reports, first and last snapshot time, and whether the
-    same address without '~' also reports."""
-    flagged = obs.filter(F.col("hex").startswith("~"))
-    timed_now = F.when((F.col("now").isNotNull()) & (F.col("now") != 0), F.col("now"))
-    per_hex = flagged.groupBy("hex").agg(
+    same address without '~' also reports.
+
+    One pass groups every address; the twin test is a join between two views of that
+    grouped table (one row per address), not of the reports.
+    """
+    timed_now = F.when(F.col("now").isNotNull() & (F.col("now") != 0), F.col("now"))
+    per_hex = obs.filter(F.col("hex").isNotNull()).groupBy("hex").agg(
         F.count(F.lit(1)).alias("reports"),
         F.min(timed_now).alias("first_now"),
         F.max(timed_now).alias("last_now"),
     )
-    plain = obs.select(F.concat(F.lit("~"), F.col("hex")).alias("hex")).filter(
-        F.col("hex").isNotNull()
-    ).distinct()
-    twins = plain.join(per_hex.select("hex"), "hex", "left_semi").withColumn("icao_twin", F.lit(True))
-    return per_hex.join(twins, "hex", "left").select(
+    flagged = per_hex.filter(F.col("hex").startswith("~"))
+    twins = per_hex.select(F.concat(F.lit("~"), F.col("hex")).alias("hex"), F.lit(True).alias("icao_twin"))
+    return flagged.join(twins, "hex", "left").select(
         "hex", "reports", "first_now", "last_now", F.coalesce("icao_twin", F.lit(False)).alias("icao_twin")
     )
 
@@ -103,8 +105,8 @@ def busiest_cells(obs: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     rows = obs.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     cell_lat, cell_lon = grid_cell(F.col("lat"), F.col("lon"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy(cell_lat.alias("cell_lat"), cell_lon.alias("cell_lon")).agg(
         F.count(F.lit(1)).alias("reports")
     )
+    total = counts.agg(F.sum("reports")).scalar()
     return counts.filter(F.col("reports") > total * F.lit(min_share))

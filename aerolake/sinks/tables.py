@@ -182,3 +182,12 @@ def insert_missing(existing: DataFrame, candidates: DataFrame, keys: list[str])
     """``existing`` plus candidate rows whose key it lacks (insert, do nothing on conflict)."""
     new = candidates.dropDuplicates(keys).join(existing.select(*keys), keys, "left_anti")
     return existing.unionByName(new.select(*existing.columns))
+
+
+def read_layer(spark: SparkSession, root: str, layer: str, dataset: str, days=None) -> DataFrame:
+    """A silver or gold dataset, optionally limited to some days; the day filter
+    prunes partition folders before any file is opened."""
+    df = spark.read.parquet(layer_path(root, layer, dataset))
+    if days is not None:
+        df = df.filter(F.col("day").isin([str(d) for d in days]))
+    return df

@@ -77,3 +77,16 @@ def test_daily_distinct_is_exact(spark, tables):
     assert got == {d: len(s) for d, s in days.items()}
 
 
+
+
+def test_paginate_single_list(spark):
+    import pytest
+
+    from aerolake.operators.paging import paginate
+
+    df = spark.createDataFrame([(f"{i:06x}",) for i in (5, 1, 4, 2, 3)], "icao string")
+    assert [r[0] for r in paginate(df, ["icao"], 2, 1).collect()] == ["000003", "000004"]
+    assert paginate(df, ["icao"], 2, 5).count() == 0
+    assert paginate(df, ["icao"], 0, 0).count() == 0
+    with pytest.raises(ValueError):
+        paginate(df, ["icao"], -1, 0)

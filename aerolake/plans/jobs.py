@@ -58,46 +58,57 @@ def _obs(spark, root) -> DataFrame:
 
 
 def distinct_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (address, registration, type) triples seen in the history, with report counts."""
     return ac.distinct_aircraft(_obs(spark, root))
 
 
 def first_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """One identity row per address: registration and type of its first report in file order."""
     return ac.first_aircraft(_obs(spark, root))
 
 
 def aircraft_statistics_all(spark: SparkSession, root: str) -> DataFrame:
+    """Per address over the whole history: top altitude, top ground speed, any emergency."""
     return ac.aircraft_statistics(_obs(spark, root))
 
 
 def daily_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per address and UTC day: the statistics plus hours flown from distinct report instants."""
     return ac.daily_statistics(_obs(spark, root))
 
 
 def period_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Daily statistics rolled up into ISO weeks."""
     return ac.period_statistics(ac.daily_statistics(_obs(spark, root)))
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Timed reports per address and batch day (the file's date folder), as the gold load counts them."""
     return ob.daily_counts(_obs(spark, root))
 
 
 def registration_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Registration/type combinations of addresses whose registration or type changes."""
     return ac.registration_changes(_obs(spark, root))
 
 
 def enrich_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Observed aircraft with owner, manufacturer and model from the current registry."""
     return ac.enrich_aircraft(ac.first_aircraft(_obs(spark, root)), _registry_state(spark, root))
 
 
 def seen_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Served aircraft that actually occur in the observations."""
     return ac.seen_aircraft(tb.served_aircraft(spark, root), _obs(spark, root))
 
 
 def unregistered_seen_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Observed addresses that no registry load knows, with their activity."""
     return ac.unregistered_seen_aircraft(_obs(spark, root), _clean_registry(spark, root).select("icao"))
 
 
 def aircraft_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Each served aircraft with its type's latest fuel rate and whether it is usable."""
     return ac.aircraft_fuel_rates(tb.served_aircraft(spark, root), _fuel_rates(spark, root))
 
 
@@ -106,28 +117,34 @@ def aircraft_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hours_flown(spark: SparkSession, root: str) -> DataFrame:
+    """Served positions and hours flown per aircraft and UTC day, five seconds per position."""
     return em.hours_flown(tb.served_positions(spark, root)).select("icao", "day", "positions", "hours_flown")
 
 
 def aircraft_day_co2(spark: SparkSession, root: str) -> DataFrame:
+    """Hours flown and CO2 for every aircraft-day of the served positions table."""
     return em.aircraft_day_co2(
         tb.served_positions(spark, root), tb.served_aircraft(spark, root), _fuel_rates(spark, root)
     )
 
 
 def daily_emissions_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hours flown and CO2 per aircraft and UTC day of the history, typed by the registry."""
     return em.daily_emissions_report(_obs(spark, root), _registry_state(spark, root), _fuel_rates(spark, root))
 
 
 def top_emitters_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest CO2 aircraft of each UTC day."""
     return em.top_emitters_by_day(daily_emissions_report(spark, root))
 
 
 def emissions_by_type_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fleet hours and CO2 per registry aircraft type and calendar month."""
     return em.emissions_by_type_month(daily_emissions_report(spark, root), _registry_state(spark, root))
 
 
 def emissions_by_operator_month(spark: SparkSession, root: str) -> DataFrame:
+    """Hours and CO2 per registered operator and calendar month."""
     return em.emissions_by_operator_month(daily_emissions_report(spark, root), _registry_state(spark, root))
 
 
@@ -136,58 +153,72 @@ def emissions_by_operator_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_hitter_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Addresses holding at least 1% of all reports, such as a shared default address."""
     return tf.heavy_hitter_addresses(_obs(spark, root))
 
 
 def non_icao_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Per '~'-flagged address: reports, first and last time, and whether its ICAO twin reports."""
     return tf.non_icao_addresses(_obs(spark, root))
 
 
 def hourly_traffic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct aircraft, reports and snapshot files per UTC hour."""
     return tf.hourly_traffic_counts(_obs(spark, root))
 
 
 def grid_traffic_density(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and distinct aircraft per one-degree cell and UTC hour."""
     return tf.grid_traffic_density(_obs(spark, root))
 
 
 def approx_daily_distinct_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct addresses per UTC day (counted exactly, which meets any error bound)."""
     return tf.daily_distinct_aircraft(_obs(spark, root))
 
 
 def approx_altitude_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th-percentile altitude per type designator."""
     return tf.altitude_percentiles(_obs(spark, root))
 
 
 def approx_busiest_cells(spark: SparkSession, root: str) -> DataFrame:
+    """One-degree cells holding more than 0.5% of all positioned reports."""
     return tf.busiest_cells(_obs(spark, root))
 
 
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per address, split at pauses longer than thirty minutes."""
     return tr.flight_segments(_obs(spark, root))
 
 
 def track_distance_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle distance flown per address and UTC day."""
     return tr.track_distance_by_day(_obs(spark, root))
 
 
 def last_known_position(spark: SparkSession, root: str) -> DataFrame:
+    """The latest positioned report of every address."""
     return tr.last_known_position(_obs(spark, root))
 
 
 def emergency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every aircraft-day with a declared emergency: codes, first and last time, reports."""
     return qu.emergency_report(_obs(spark, root))
 
 
 def squawk_emergency_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Reports whose emergency squawk and emergency status disagree."""
     return qu.squawk_emergency_mismatch(_obs(spark, root))
 
 
 def data_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of dirty conditions per snapshot file."""
     return qu.data_quality_by_file(_obs(spark, root))
 
 
 def duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose silver rows were written more than once, with the repeat counts."""
     return ob.duplicate_reports(_obs(spark, root))
 
 
@@ -201,10 +232,12 @@ def observations_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coerce_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Barometric altitude as a number for every report; non-numbers become NULL."""
     return ob.coerce_numeric(_obs(spark, root))
 
 
 def emergency_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every report with a flag for a declared emergency."""
     return ob.emergency_flags(_obs(spark, root))
 
 
@@ -222,14 +255,17 @@ def silver_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def map_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled map markers for every report with both coordinates."""
     return mp.map_markers(_obs(spark, root))
 
 
 def map_center(spark: SparkSession, root: str) -> DataFrame:
+    """Mean position of each snapshot, the centre of its map."""
     return mp.map_center(_obs(spark, root))
 
 
 def union_observation_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The silver history plus reports of newly landed files, by column name."""
     cols = ["source_file", "pos", "now", "hex", "r", "t", "alt_baro", "gs", "lat", "lon", "emergency"]
     history = _obs(spark, root).select(*cols)
     return ob.union_observation_batches(history, sn.bronze_reports(tb.snapshot_files(spark, root))).select(*cols)
@@ -240,18 +276,22 @@ def union_observation_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields of every registry line that is one JSON object."""
     return _read_registry(tb.registry_lines(spark, root))
 
 
 def clean_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned registry rows per load: '~' stripped from the address, absent values ''."""
     return _clean_registry(spark, root)
 
 
 def registry_latest(spark: SparkSession, root: str) -> DataFrame:
+    """One current registry row per address, with the load it came from."""
     return rg.registry_latest(_clean_registry(spark, root))
 
 
 def registry_changes_between_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft added, removed or changed between consecutive registry loads."""
     return rg.registry_changes_between_loads(_clean_registry(spark, root))
 
 
@@ -264,10 +304,12 @@ def registry_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
+    """One row per member of each fuel-rate document, in document order."""
     return _read_fuel_rates(tb.fuel_docs(spark, root)).drop("entry")
 
 
 def clean_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Usable fuel-rate entries of each document, with the rate as a number."""
     return _clean_fuel_rates(_read_fuel_rates(tb.fuel_docs(spark, root)))
 
 
@@ -298,22 +340,27 @@ def request_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aircraft_list_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the served aircraft list for every valid list request."""
     return rq.aircraft_list_pages(tb.lookup_requests(spark, root), tb.served_aircraft(spark, root))
 
 
 def aircraft_details_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of the enriched list of observed aircraft for every valid request."""
     return rq.aircraft_details_pages(tb.lookup_requests(spark, root), enrich_aircraft(spark, root))
 
 
 def aircraft_positions_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages of one aircraft's served track, in time order, for every valid request."""
     return rq.aircraft_positions_pages(tb.lookup_requests(spark, root), tb.served_positions(spark, root))
 
 
 def aircraft_statistics_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics for every valid statistics request; unknown aircraft get zeros."""
     return rq.aircraft_statistics_lookup(tb.lookup_requests(spark, root), ac.aircraft_statistics(_obs(spark, root)))
 
 
 def aircraft_co2_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Hours flown and CO2 for every valid CO2 request (aircraft and UTC day)."""
     return rq.aircraft_co2_lookup(
         tb.lookup_requests(spark, root),
         tb.served_positions(spark, root),
@@ -323,6 +370,7 @@ def aircraft_co2_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def positions_on_day(spark: SparkSession, root: str) -> DataFrame:
+    """Served positions of every requested (aircraft, UTC day)."""
     return rq.positions_on_day(tb.lookup_requests(spark, root), tb.served_positions(spark, root))
 
 
@@ -331,52 +379,64 @@ def positions_on_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Parse status and header of every landed snapshot file."""
     return sn.read_snapshots(tb.snapshot_files(spark, root))
 
 
 def explode_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """One row per aircraft element of every landed snapshot file."""
     return sn.explode_snapshots(tb.snapshot_files(spark, root))
 
 
 def normalize_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver reports of the landed files: address, resolved timestamp and position id."""
     return sn.normalize_snapshots(tb.snapshot_files(spark, root), keep=("path",)).select(
         "path", "pos", "icao", "timestamp", "id", "lat", "lon", "alt_baro"
     )
 
 
 def snapshot_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Positions of the landed files, ranked per aircraft by time."""
     return sn.snapshot_positions(tb.snapshot_files(spark, root))
 
 
 def snapshot_field_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of aircraft elements carrying each feed field, per day."""
     return sn.snapshot_field_coverage(tb.snapshot_files(spark, root))
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files and bytes per day, split by actual compression."""
     return fl.file_inventory(tb.snapshot_files(spark, root))
 
 
 def first_files(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 landed files of each day by name: the daily gold batch."""
     return fl.first_files(tb.snapshot_files(spark, root))
 
 
 def late_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed more than an hour after (or before) their snapshot slot."""
     return fl.late_snapshot_files(tb.snapshot_files(spark, root))
 
 
 def snapshot_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Expected snapshot file names of each landed day, up to 100 slots."""
     return fl.snapshot_manifest(tb.snapshot_files(spark, root))
 
 
 def listing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot-file links of the listing pages, resolved to absolute URLs."""
     return _listing_links(tb.listing_pages(spark, root))
 
 
 def pending_files(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the first 100 listed files not yet landed, in listing order."""
     return fl.pending_files(tb.listing_pages(spark, root), tb.snapshot_files(spark, root))
 
 
 def history_backlog_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The 100-file history run in which each pending file would be fetched."""
     return fl.history_backlog_runs(tb.listing_pages(spark, root), tb.snapshot_files(spark, root))
 
 
@@ -391,11 +451,13 @@ def _staged_positions(spark, root, out) -> str:
 
 
 def prepare_day_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day aircraft, positions and statistics from every landed file; returns the statistics."""
     out = new_run_dir(spark, "prepare_day_tables")
     return pl.prepare_day_tables(spark, tb.snapshot_files(spark, root), out)
 
 
 def history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file into silver and the served positions table, upserted by id."""
     out = new_run_dir(spark, "history_ingest")
     path = _staged_positions(spark, root, out)
     pl.history_ingest(spark, tb.snapshot_files(spark, root), out, path)
@@ -403,6 +465,7 @@ def history_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """The first 100 files per day into gold aircraft and counts, upserted into served tables."""
     out = new_run_dir(spark, "gold_daily_load")
     aircraft_path = st.layer_path(out, "served", "aircraft")
     tb.served_aircraft(spark, root).write.parquet(aircraft_path)

@@ -322,6 +322,7 @@ def fuel_rates_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def insert_missing_aircraft(spark: SparkSession, root: str) -> DataFrame:
+    """Served aircraft plus every registry aircraft they lack; existing rows untouched."""
     served = tb.served_aircraft(spark, root)
     registry = rg.registry_details(_registry_state(spark, root))
     return st.insert_missing(served, registry.select(*served.columns), ["icao"])

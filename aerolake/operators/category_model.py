@@ -57,11 +57,13 @@ class CategoryModel:
 
 
 def fit_category_model(features: DataFrame, holdout_fraction: float = 0.2, seed: int = 7) -> CategoryModel:
-    """Train on labelled aircraft, holding out a random share of them by address."""
+    """Train on labelled aircraft, holding out a random share of them by address.
+
+    ``features`` should be pinned (checkpointed) so that the split is reproducible.
+    """
     labelled = features.filter(F.col("label").isNotNull())
-    held = F.abs(F.xxhash64("hex", F.lit(seed))) % 1000 < int(holdout_fraction * 1000)
-    train = labelled.filter(~held)
-    test = labelled.filter(held)
+    # One row per address, so splitting rows holds out whole aircraft.
+    train, test = labelled.randomSplit([1.0 - holdout_fraction, holdout_fraction], seed=seed)
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     forest = RandomForestClassifier(

@@ -191,3 +191,27 @@ def read_layer(spark: SparkSession, root: str, layer: str, dataset: str, days=No
     if days is not None:
         df = df.filter(F.col("day").isin([str(d) for d in days]))
     return df
+
+
+class MissingKeyColumn(ValueError):
+    """A load whose input lacks a key column of the target table."""
+
+
+def conform_columns(df: DataFrame, wanted: list[str], required: list[str], on_missing: str = "skip"):
+    """Keep the ``wanted`` columns that ``df`` has, with NaN turned into NULL.
+
+    When a ``required`` (key) column is absent the load is skipped (returns None)
+    or, with ``on_missing='raise'``, fails.
+    """
+    absent = [c for c in required if c not in df.columns]
+    if absent:
+        if on_missing == "raise":
+            raise MissingKeyColumn(f"missing key columns: {absent}")
+        return None
+    kept = []
+    for c in wanted:
+        if c not in df.columns:
+            continue
+        kind = df.schema[c].dataType.simpleString()
+        kept.append(F.when(~F.isnan(c), F.col(c)).alias(c) if kind in ("double", "float") else F.col(c))
+    return df.select(*kept)

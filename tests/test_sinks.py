@@ -95,3 +95,13 @@ def test_csv_round_trip_keeps_nulls_and_spaces(spark):
     write_csv_table(df, path, ["icao"])
     back = read_csv_table(spark, path, schema).collect()
     assert [tuple(r) for r in back] == sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
+
+
+def test_conform_columns(spark):
+    df = spark.createDataFrame([("a", float("nan"), 1.0, "x")], "icao string, lat double, lon double, extra string")
+    out = st.conform_columns(df, ["icao", "lat", "lon", "registration"], ["icao"])
+    assert out.columns == ["icao", "lat", "lon"]
+    assert tuple(out.first()) == ("a", None, 1.0)
+    assert st.conform_columns(df.drop("icao"), ["icao"], ["icao"]) is None
+    with pytest.raises(st.MissingKeyColumn):
+        st.conform_columns(df.drop("icao"), ["icao"], ["icao"], on_missing="raise")

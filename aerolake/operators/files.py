@@ -90,9 +90,16 @@ def listed_files(pages: DataFrame) -> DataFrame:
     return first.select("day", "url", "f.file_name", "f.shard", "f.page", "f.page_url", "f.link_pos")
 
 
-def unlanded_files(pages: DataFrame, files: DataFrame) -> DataFrame:
-    """Listed files whose dated name (YYYY/MM/DD/name) no landed path ends with."""
-    listed = listed_files(pages).withColumn(
+def unlanded_files(pages: DataFrame, files: DataFrame, first_n: int | None = None) -> DataFrame:
+    """Listed files whose dated name (YYYY/MM/DD/name) no landed path ends with.
+
+    With ``first_n`` only the first ``first_n`` listed files of each day are
+    considered before the landed ones are removed.
+    """
+    listed = listed_files(pages)
+    if first_n is not None:
+        listed = listed.withColumn("_k", _listing_rank(listed)).filter(F.col("_k") <= first_n).drop("_k")
+    listed = listed.withColumn(
         "_key", F.concat(day_folder(F.col("day")), F.lit("/"), F.col("file_name"))
     )
     landed = files.select(dated_name(F.col("path")).alias("_key")).distinct()
@@ -104,9 +111,14 @@ def _listing_rank(df: DataFrame) -> F.Column:
     return F.row_number().over(w)
 
 
-def pending_files(pages: DataFrame, files: DataFrame, limit: int = 100) -> DataFrame:
-    """Per day, the first ``limit`` listed files not yet landed, in listing order."""
-    pending = unlanded_files(pages, files)
+def pending_files(pages: DataFrame, files: DataFrame, limit: int = 100, limit_first: bool = False) -> DataFrame:
+    """Per day, the first ``limit`` listed files not yet landed, in listing order.
+
+    By default landed files are removed first, so each run takes the next ``limit``
+    files (the history load). With ``limit_first`` the first ``limit`` listed files
+    are taken and landed ones removed, so a rerun adds nothing (the gold load).
+    """
+    pending = unlanded_files(pages, files, first_n=limit if limit_first else None)
     ranked = pending.withColumn("rank", _listing_rank(pending))
     return ranked.filter(F.col("rank") <= limit).select(
         "day", F.col("rank").cast("long").alias("rank"), "url", "file_name"

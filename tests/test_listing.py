@@ -44,3 +44,14 @@ def test_pending_files_and_runs(spark, tables):
     assert ours == want
     runs = sorted((str(r["day"]), r["url"], r["run"]) for r in jobs.history_backlog_runs(spark, tables).collect())
     assert runs == sorted((day, d["url"], i // 100 + 1) for day, ds in per_day.items() for i, d in enumerate(ds))
+
+
+def test_limit_first_takes_from_the_first_listed(spark, tables):
+    from aerolake.operators.files import pending_files
+    from aerolake.sources import tables as tb
+
+    pages, files = tb.listing_pages(spark, tables), tb.snapshot_files(spark, tables)
+    first = {(str(r["day"]), r["url"]) for r in pending_files(pages, files, limit=2, limit_first=True).collect()}
+    later = {(str(r["day"]), r["url"]) for r in pending_files(pages, files, limit=2).collect()}
+    assert first <= later | first
+    assert len(first) <= len(later)

@@ -50,8 +50,26 @@ def test_limit_first_takes_from_the_first_listed(spark, tables):
     from aerolake.operators.files import pending_files
     from aerolake.sources import tables as tb
 
+    limit = 2
+    landed = set()
+    for f in table(tables, "snapshot_files"):
+        m = re.search(r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]*)$", f["path"])
+        if m:
+            landed.add(m.group(1))
+
+    def order(d):
+        return (int(re.search(r"shard=([0-9]+)", d["page_url"]).group(1)),
+                int(re.search(r"page=([0-9]+)", d["page_url"]).group(1)), d["page_url"], d["link_pos"])
+
+    first, per_day = {}, {}
+    for d in sorted(listed(tables), key=order):
+        first.setdefault((folder_day(d["url"]), d["url"]), d)
+    for (day, url), d in sorted(first.items(), key=lambda kv: order(kv[1])):
+        per_day.setdefault(day, []).append(d)
+    want = set()
+    for day, ds in per_day.items():
+        kept = [d for d in ds[:limit] if f"{day.replace('-', '/')}/{d['file_name']}" not in landed]
+        want |= {(day, i + 1, d["url"]) for i, d in enumerate(kept)}
     pages, files = tb.listing_pages(spark, tables), tb.snapshot_files(spark, tables)
-    first = {(str(r["day"]), r["url"]) for r in pending_files(pages, files, limit=2, limit_first=True).collect()}
-    later = {(str(r["day"]), r["url"]) for r in pending_files(pages, files, limit=2).collect()}
-    assert first <= later | first
-    assert len(first) <= len(later)
+    got = {(str(r["day"]), r["rank"], r["url"]) for r in pending_files(pages, files, limit=limit, limit_first=True).collect()}
+    assert got == want

@@ -30,9 +30,10 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, using the shared work folder."""
+    """Make ``DataFrame.checkpoint()`` usable, in the shared work folder."""
+    folder = work_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd")
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

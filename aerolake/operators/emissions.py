@@ -104,3 +104,26 @@ def emissions_by_operator_month(report: DataFrame, registry: DataFrame) -> DataF
         F.sum("hours_flown").alias("hours_flown"),
         F.sum("co2").alias("co2"),
     )
+
+
+def airborne_hours(obs: DataFrame) -> DataFrame:
+    """Per (icao, UTC day): hours from all distinct report instants, as the CO2 rule
+    counts them, beside hours from instants with an airborne report only (an
+    altitude present and not 'ground'). The gap is time on the ground counted as
+    flight."""
+    instant = report_instant(F.col("timestamp"), F.col("now"))
+    timed = obs.filter(F.col("hex").isNotNull()).select(
+        F.col("hex").alias("icao"),
+        instant.alias("instant"),
+        (F.col("alt_baro").isNotNull() & (F.col("alt_baro") != "ground")).alias("up"),
+    ).filter(F.col("instant").isNotNull())
+    counted = timed.groupBy("icao", utc_day(F.col("instant")).alias("day")).agg(
+        F.count_distinct("instant").alias("_all"),
+        F.count_distinct(F.when(F.col("up"), F.col("instant"))).alias("_up"),
+    )
+    return counted.select(
+        "icao",
+        "day",
+        hours_from_positions(F.col("_all")).alias("hours_flown"),
+        hours_from_positions(F.col("_up")).alias("airborne_hours"),
+    )

@@ -571,3 +571,8 @@ def emitter_category_model(spark: SparkSession, root: str) -> DataFrame:
         "holdout_accuracy double, majority_rate double, holdout_size long",
     ).write.parquet(f"{out}/quality")
     return categorize(features, fitted)
+
+
+def airborne_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours per aircraft and UTC day from all reports and from airborne reports only."""
+    return em.airborne_hours(_obs(spark, root))

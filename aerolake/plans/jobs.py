@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.functions import utc_day
 from aerolake.operators import aircraft as ac
 from aerolake.operators.category_model import categorize, fit_category_model, profile_features
 from aerolake.operators import emissions as em
@@ -576,3 +577,26 @@ def emitter_category_model(spark: SparkSession, root: str) -> DataFrame:
 def airborne_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours per aircraft and UTC day from all reports and from airborne reports only."""
     return em.airborne_hours(_obs(spark, root))
+
+
+POSITIONS_CSV_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("icao", T.StringType()),
+        T.StructField("timestamp", T.DoubleType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
+
+
+def daily_positions_export(spark: SparkSession, root: str) -> DataFrame:
+    """Served positions exported as CSV, one folder per UTC day sorted by address then
+    time, and read back with a fixed schema."""
+    out = new_run_dir(spark, "daily_positions_export")
+    path = st.layer_path(out, "exports", "positions")
+    positions = tb.served_positions(spark, root).filter(F.col("icao").isNotNull() & F.col("timestamp").isNotNull())
+    dated = positions.select("id", "icao", "timestamp", "lat", "lon", utc_day(F.col("timestamp")).alias("day"))
+    write_csv_table(dated, path, ["icao", "timestamp", "id"], partition_by="day")
+    return read_csv_table(spark, path, POSITIONS_CSV_SCHEMA)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_csv_table(df: DataFrame, path: str, order_by: list) -> None:
+def write_csv_table(df: DataFrame, path: str, order_by: list, partition_by: str | None = None) -> None:
     """Replace the export at ``path`` whole with ``df`` sorted by ``order_by``.
 
     A global sort range-partitions the rows, so part files are written in parallel

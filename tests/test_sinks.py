@@ -105,3 +105,21 @@ def test_conform_columns(spark):
     assert st.conform_columns(df.drop("icao"), ["icao"], ["icao"]) is None
     with pytest.raises(st.MissingKeyColumn):
         st.conform_columns(df.drop("icao"), ["icao"], ["icao"], on_missing="raise")
+
+
+def test_partitioned_csv_files_concatenate_sorted(spark):
+    import glob
+    import os
+
+    df = spark.range(0, 3000).select(
+        (F.col("id") % 3).cast("string").alias("day"),
+        F.format_string("%06x", (F.col("id") * 7919) % 3000).alias("icao"),
+    ).repartition(6)
+    path = new_run_dir(spark, "csv-test")
+    write_csv_table(df, path, ["icao"], partition_by="day")
+    local = path.replace("file:", "")
+    for folder in sorted(glob.glob(os.path.join(local, "day=*"))):
+        lines = []
+        for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
+            lines += [line.strip() for line in open(part)][1:]
+        assert lines == sorted(lines) and len(lines) == 1000

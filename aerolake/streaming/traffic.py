@@ -74,8 +74,13 @@ def stream_hourly_traffic(
 
 
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Hours still open in the query's state (not yet final), read from the state store."""
-    state = spark.read.format("statestore").load(checkpoint)
+    """Hours still open in the query's state (not yet final), read from the state store;
+    none when the query has not stored any state yet."""
+    try:
+        state = spark.read.format("statestore").load(checkpoint)
+        state.schema
+    except Exception:
+        return spark.createDataFrame([], HOUR_SCHEMA)
     return state.select(
         F.col("key.hour_start").alias("hour_start"),
         F.size("value.groupState.hexes").cast("long").alias("aircraft"),

@@ -64,7 +64,12 @@ def test_gold_daily_load_matches_python_and_reruns(spark, tables):
         pl.gold_daily_load(spark, tb.snapshot_files(spark, tables), out, aircraft, co2)
         got = sorted((r["icao"], str(r["day"]), r["count"]) for r in spark.read.parquet(co2).collect())
         assert got == sorted((i, d, n) for (i, d), n in counts.items())
-    assert spark.read.parquet(aircraft).count() == spark.read.parquet(aircraft).select("icao").distinct().count()
+    after = {r["icao"]: r for r in spark.read.parquet(aircraft).collect()}
+    assert len(after) == spark.read.parquet(aircraft).count()
+    for before in table(tables, "served_aircraft"):
+        kept = after[before["icao"]]
+        assert (kept["owner"], kept["manufacturer"], kept["model"]) == (
+            before["owner"], before["manufacturer"], before["model"])
 
 
 def test_prepare_day_tables_statistics(spark, tables):

@@ -47,3 +47,8 @@ def test_flight_segments_scan_reports_once(spark, tables):
 def test_statistics_stay_in_generated_code(spark, tables):
     text = plan_of(jobs.aircraft_statistics_all(spark, tables))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_per_day_top_k_is_limited_before_the_shuffle(spark, tables):
+    for query in (jobs.top_emitters_by_day, jobs.first_files, jobs.pending_files):
+        assert "WindowGroupLimit" in plan_of(query(spark, tables))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import credentials, line_dedup, mixing, packing, quality_rules
+from aerolake.llm import credentials, jaccard_join, line_dedup, mixing, packing, quality_rules, vector_search
 from aerolake.sources.tables import read_table
 
 
@@ -67,3 +67,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack(documents(spark, root), tokenizer_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return jaccard_join.near_duplicates(documents(spark, root)).select("doc_id", "n_shingles", "component_id")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import credentials, jaccard_join, line_dedup, mixing, packing, quality_rules, vector_search
+from aerolake.llm import credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_rules, vector_search
 from aerolake.sources.tables import read_table
 
 
@@ -77,3 +77,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return jaccard_join.near_duplicates(documents(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def text_log_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every text under a model trained on six sevenths of them."""
+    return katz.log_probabilities(documents(spark, root), "coalesce(crc32(cast(doc_id AS string)), 0) % 7 <> 2")

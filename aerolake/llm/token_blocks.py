@@ -109,34 +109,38 @@ def ask(block: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Tab
     )
 
 
-def answered(keys: np.ndarray, answers: pa.Table, kind: type) -> np.ndarray:
+def answered(keys: np.ndarray, answers: pa.Table, kind: type, width: int = 1) -> np.ndarray:
     """The totals of the keys that a block asked for, in the order of the keys."""
-    totals = np.zeros(len(keys), kind)
+    totals = np.zeros((len(keys), width), kind)
     rows = {r["part"]: r["totals"] for r in answers.select(["part", "totals"]).to_pylist()}
     if rows:
-        parts = answers["parts"][0].as_py()
-        part = (keys % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        totals[order] = np.frombuffer(b"".join(rows[p] for p in sorted(rows)), kind)
-    return totals
+        order = np.argsort((keys % np.uint64(answers["parts"][0].as_py())).astype(np.int64), kind="stable")
+        totals[order] = np.frombuffer(b"".join(rows[p] for p in sorted(rows)), kind).reshape(-1, width)
+    return totals[:, 0] if width == 1 else totals
 
 
 def part_count(blocks: DataFrame, keys_per_part: int = 1_000_000) -> int:
     return max(24, (blocks.agg(F.sum("n_words")).first()[0] or 0) // keys_per_part)
 
 
-def key_totals(requests: DataFrame, parts: int, kind: type) -> DataFrame:
-    """Sums the amounts of equal keys over all blocks and answers each block."""
+def key_totals(requests: DataFrame, parts: int, kind: type, width: int = 1, histogram: int = 0) -> DataFrame:
+    """Sums the amounts of equal keys over all blocks and answers each block.
+
+    ``width`` amounts belong to each key. With a ``histogram``, rows without a block tell for
+    each part how many keys have a total of 0, 1, ... up to that number, then the sum of all totals
+    and the number of keys that have any.
+    """
 
     def add(rows: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
-        amounts = np.concatenate([np.frombuffer(a, kind) for a in rows["amounts"].to_pylist()])
+        amounts = np.concatenate([np.frombuffer(a, kind) for a in rows["amounts"].to_pylist()]).reshape(-1, width)
         distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-        totals = np.bincount(where, weights=amounts, minlength=len(distinct)).astype(kind)[where]
-        cuts = np.cumsum([len(k) for k in keys])[:-1]
-        return table(
-            [(p, b, t.tobytes()) for p, b, t in zip(rows["part"].to_pylist(), rows["block"].to_pylist(), np.split(totals, cuts))],
-            ANSWERS,
-        )
+        sums = np.stack([np.bincount(where, weights=a, minlength=len(distinct)) for a in amounts.T], axis=1).astype(kind)
+        answers = np.split(sums[where], np.cumsum([len(k) for k in keys])[:-1])
+        out = [(p, b, t.tobytes()) for p, b, t in zip(rows["part"].to_pylist(), rows["block"].to_pylist(), answers)]
+        if histogram:
+            low = np.bincount(sums[sums <= histogram].astype(np.int64), minlength=histogram + 1)
+            out.append((out[0][0], None, np.array([*low, sums.sum(), (sums > 0).sum()], np.int64).tobytes()))
+        return table(out, ANSWERS)
 
     return requests.groupBy("part").applyInArrow(add, ANSWERS).withColumn("parts", F.lit(parts).cast("long"))

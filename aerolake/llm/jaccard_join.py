@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import components
-from aerolake.llm.text import staged
+from aerolake.llm.text import staged, text_key
 from aerolake.llm.token_blocks import REQUESTS, Block, answered, ask, key_totals, part_count, per_block, table, token_blocks
 
 SEEDS = 3
@@ -174,8 +174,9 @@ def _across(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents connected by ``100 * intersection >= percent * union``.
 
-    One row per input row: ``doc_id``, ``text_key``, ``n_shingles`` (distinct shingles) and
-    ``component_id``, the smallest ``doc_id`` of its component. A text of fewer words than
+    One row per input row: ``doc_id``, ``text_key``, ``n_shingles`` (distinct shingles),
+    ``component_id``, the smallest ``doc_id`` of its component, and ``chosen``, true for one
+    row of each component. A text of fewer words than
     ``width`` has its whole sequence as one shingle; a null or wordless text has none and is
     linked with nothing. Repeated rows are documents of their own; rows without a
     ``doc_id`` take part and name no component.
@@ -197,7 +198,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         likely.select("place", "doc_id", "print").join(nodes.select("print", "node"), "print")
         .join(roots, "node", "left").select("place", "doc_id", F.coalesce("root", "node").alias("root"))
     )
-    named = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first")
+    named = grouped.groupBy("root").agg(first)
     return sets.select("doc_id", "text_key", "place", "n_shingles").join(
         grouped.select("place", "root").join(named, "root"), "place", "left"
-    ).select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    ).select(
+        "doc_id", "text_key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("first.place") == F.col("place"), F.lit(True)).alias("chosen"),
+    )
+
+
+def one_per_group(docs: DataFrame, **options) -> DataFrame:
+    """One document of each near-duplicate component, with all input columns.
+
+    Rows that repeat both ``doc_id`` and ``text`` are kept once. Options are those of ``near_duplicates``.
+    """
+    chosen = staged(near_duplicates(docs, **options).filter("chosen").select("doc_id", "text_key").distinct(), "chosen-documents")
+    single = docs.withColumn("__key", text_key(F.col("text"))).dropDuplicates(["doc_id", "__key"])
+    same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d.__key") == F.col("c.text_key"))
+    return single.alias("d").join(chosen.alias("c"), same, "left_semi").drop("__key")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_rules, vector_search
+from aerolake.llm import credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_model, quality_rules, surrogates, vector_search
 from aerolake.sources.tables import read_table
 
 
@@ -82,3 +82,18 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def text_log_probability(spark: SparkSession, root: str) -> DataFrame:
     """Log-probability of every text under a model trained on six sevenths of them."""
     return katz.log_probabilities(documents(spark, root), "coalesce(crc32(cast(doc_id AS string)), 0) % 7 <> 2")
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality probability of every document; a third of the ids never teaches."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, root, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality_model.score_quality(documents(spark, root), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with private data replaced by surrogates."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return surrogates.replace_private_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))

@@ -1,17 +1,19 @@
 """Exact Jaccard join of documents on their word shingles, over groups of similar documents.
 
-1. Every shingle's document count is totalled. A document can only have a partner if enough
-   of its shingles occur elsewhere; the others are settled here. Equal sets become one node.
+1. Of every set, the two fifths with the smallest hashes are counted over all documents. Similar
+   sets share many of these, so a document with too few that occur elsewhere has no
+   partner and is settled here. Equal sets become one node.
 2. Similar nodes are partitioned into groups: nodes with the same smallest shared shingle are
    compared in small chunks, and what is linked goes on with one leader per component.
 3. A token-group matrix stores the union of tokens per group. A node's overlap with a group is
-   bounded by the matrix: without a common token among its rarest ones the node cannot
-   reach the threshold with any member. Only qualifying groups are opened and compared.
+   bounded by the matrix: without a common token among its rarest ones, or with too few tokens
+   that anybody shares, the node cannot reach the threshold with any member. Only qualifying groups are opened and compared.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from aerolake.llm.token_blocks import REQUESTS, Block, answered, ask, key_totals
 SEEDS = 3
 CHUNK = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-SETS = "doc_id long, text_key long, place long, n_shingles long, print binary, tokens binary, seeds array<long>, rare array<long>"
+SETS = "doc_id long, text_key long, place long, n_shingles long, print binary, tokens binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -81,40 +83,72 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return near
 
 
+def _sample(tokens: np.ndarray, ends: np.ndarray, percent: int) -> np.ndarray:
+    """Marks the smallest tokens of each sorted set: twice the share in which partners may differ, and one more."""
+    sizes = np.diff(ends, prepend=0)
+    place = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
+    return place <= np.repeat(-(-2 * (100 - percent) * sizes // 100), sizes)
+
+
 def _sets(blocks: DataFrame, width: int, percent: int) -> DataFrame:
     """One row per document; ``tokens`` only where it may have a partner."""
-    parts = part_count(blocks)
+    parts = part_count(blocks, 2_000_000)
 
     def request(block: Block) -> pa.Table:
-        keys, counts = np.unique(shingle_sets(block, width)[0], return_counts=True)
-        return ask(block.block, keys, np.minimum(counts, 2**31 - 1).astype(np.int32), parts)
+        tokens, ends = shingle_sets(block, width)
+        keys, counts = np.unique(tokens[_sample(tokens, ends, percent)], return_counts=True)
+        return ask(block.block, keys, counts.astype(np.int32), parts)
 
     totals = key_totals(per_block(blocks, request, REQUESTS), parts, np.int32)
 
     def judge(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(rows.to_pylist()[0])
         tokens, ends = shingle_sets(block, width)
-        keys, where = np.unique(tokens, return_inverse=True)
-        uses = answered(keys, answers, np.int32)[where]
+        sampled = _sample(tokens, ends, percent)
+        keys, where = np.unique(tokens[sampled], return_inverse=True)
+        shared = np.zeros(len(tokens) + 1, np.int64)
+        shared[1:][sampled] = answered(keys, answers, np.int32)[where] > 1
+        shared = np.cumsum(shared)
         out, start = [], 0
         for i, end in enumerate(ends.tolist()):
-            own, used, n = tokens[start:end], uses[start:end], end - start
-            row = (block.doc_ids[i], block.text_keys[i], (block.block << 18) + i, n)
+            own, n = tokens[start:end], end - start
+            # Partners have at least ``percent`` of each other's size, and so this many sampled tokens in common.
+            least = max(1, (100 - percent) * percent * n // 10_000)
+            likely = n and shared[end] - shared[start] >= least
+            found = (hashlib.blake2b(own.tobytes(), digest_size=16).digest(), own.tobytes()) if likely else (None, None)
+            out.append((block.doc_ids[i], block.text_keys[i], (block.block << 18) + i, n, *found))
             start = end
-            shared = used > 1
-            if not n or 100 * int(shared.sum()) < percent * n:
-                out.append((*row, None, None, None, None))
-                continue
-            seeds = [int(_mix(own[shared] + np.uint64(s)).min().view(np.int64)) for s in range(SEEDS)]
-            # Rarest first: two sets that reach the threshold share one of these.
-            first = np.lexsort((own, used))[: n - -(-percent * n // 100) + 1]
-            rare = own[first][used[first] > 1].view(np.int64).tolist()
-            out.append((*row, hashlib.blake2b(own.tobytes(), digest_size=16).digest(), own.tobytes(), seeds, rare))
         return table(out, SETS)
 
     return staged(blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(judge, SETS), "shingle-sets")
 
 
+def _described(nodes: DataFrame, percent: int) -> DataFrame:
+    """Nodes that may have a partner, with ``seeds``, their smallest shared tokens in several
+    random orders, and ``rare``, those of their rarest tokens that others have too."""
+
+    def listed(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for node, n, tokens in zip(batch["node"].to_pylist(), batch["n"].to_pylist(), batch["tokens"].to_pylist()):
+                own = np.frombuffer(tokens, np.int64)
+                yield pa.record_batch({"node": np.full(len(own), node), "n": np.full(len(own), n), "token": own})
+
+    entries = staged(nodes.mapInArrow(listed, "node long, n long, token long"), "node-tokens")
+    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
+    differ = F.col("n") - F.ceil(percent * F.col("n") / 100)
+    # Two partners share one of their first tokens, rarest first; those that nobody shares come before all others.
+    described = (
+        entries.join(shared, "token").groupBy("node", "n")
+        .agg(
+            F.array(*[F.min(F.xxhash64("token", F.lit(s))) for s in range(SEEDS)]).alias("seeds"),
+            F.sort_array(F.collect_list(F.struct("uses", "token"))).alias("common"),
+        )
+        .withColumn("first", (differ + 1 - F.col("n") + F.size("common")).cast("int")).filter("first > 0")
+        .select("node", "seeds", F.size("common").alias("shared"), F.slice("common.token", F.lit(1), F.col("first")).alias("rare"))
+    )
+    return staged(nodes.join(described, "node"), "described-sets")
+
+
 def _leaders(nodes: DataFrame, seed: int, percent: int) -> DataFrame:
     """(a, b) links from each node to the smallest one of its component within its chunk."""
 
@@ -139,12 +173,14 @@ def _leaders(nodes: DataFrame, seed: int, percent: int) -> DataFrame:
 def _across(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b) links between groups that the token-group matrix lets open."""
     placed = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    entries = staged(placed.select("node", "group", F.explode("rare").alias("token")), "rare-tokens")
-    matrix = entries.select("token", "group").distinct()
-    several = matrix.groupBy("token").agg(F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("token")
-    matrix = matrix.join(several, "token").withColumnRenamed("group", "other")
+    entries = staged(placed.select("node", "group", "n", "shared", F.explode("rare").alias("token")), "rare-tokens")
+    # Members of one group that are equally large share an entry.
+    matrix = entries.groupBy("token", F.col("group").alias("other"), F.col("n").alias("other_n")).agg(F.max("shared").alias("other_shared"))
+    most = F.least("shared", "other_shared")
     queries = (
-        entries.join(matrix, "token").filter(F.col("group") != F.col("other")).select("node", "group", "other").distinct()
+        entries.join(matrix, "token")
+        .filter((F.col("group") != F.col("other")) & (100 * most >= percent * (F.col("n") + F.col("other_n") - most)))
+        .select("node", "group", "other").distinct()
         .select("node", F.least("group", "other").alias("a"), F.greatest("group", "other").alias("b"), (F.col("group") < F.col("other")).alias("lower"))
     )
     queries = staged(queries, "open-groups")
@@ -163,12 +199,21 @@ def _across(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     )
 
     def meet(rows: pa.Table) -> pa.Table:
-        lower = rows["lower"].to_numpy()
-        near = linked([np.frombuffer(t, np.uint64) for t in rows["tokens"].to_pylist()], percent)
-        found = near[np.ix_(lower, ~lower)].any()
-        return table([(rows["a"][0].as_py(), rows["b"][0].as_py())] if found else [], "a long, b long")
-
-    return opened.select("a", "b", "chunk", "lower", "tokens").groupBy("a", "b", "chunk").applyInArrow(meet, "a long, b long")
+        rows = rows.sort_by([("a", "ascending"), ("b", "ascending"), ("chunk", "ascending")])
+        keys = np.stack([rows[c].to_numpy() for c in ("a", "b", "chunk")], axis=1)
+        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(axis=1)))
+        lower, tokens, found = rows["lower"].to_numpy(), rows["tokens"], []
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            side = lower[start:end]
+            if side.any() and not side.all():
+                near = linked([np.frombuffer(t.as_py(), np.uint64) for t in tokens[start:end]], percent)
+                if near[np.ix_(side, ~side)].any():
+                    found.append((int(keys[start, 0]), int(keys[start, 1])))
+        return table(found, "a long, b long")
+
+    # Many pairs of groups are small, so about a thousand nodes are compared in one call.
+    calls = F.pmod(F.xxhash64("a", "b", "chunk"), F.lit(max(1, queries.count() // 1000)))
+    return opened.select("a", "b", "chunk", "lower", "tokens").groupBy(calls.alias("call")).applyInArrow(meet, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -184,15 +229,18 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = _sets(token_blocks(docs), width, percent)
     likely = sets.filter("print is not null")
     nodes = staged(
-        likely.groupBy("print").agg(F.min("place").alias("node"), *[F.first(c).alias(c) for c in ("tokens", "seeds", "rare")]),
+        likely.groupBy("print").agg(
+            F.min("place").alias("node"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")
+        ),
         "distinct-sets",
     )
-    links, leaders = [], nodes
+    alike = _described(nodes, percent)
+    links, leaders = [], alike
     for seed in range(SEEDS):
         links.append(staged(_leaders(leaders, seed, percent), "group-links"))
         leaders = leaders.join(links[-1].select(F.col("a").alias("node")), "node", "left_anti")
     inner = links[0].union(links[1]).union(links[2])
-    outer = staged(_across(nodes, components(inner), percent), "group-links")
+    outer = staged(_across(alike, components(inner), percent), "group-links")
     roots = components(inner.union(outer))
     grouped = (
         likely.select("place", "doc_id", "print").join(nodes.select("print", "node"), "print")

@@ -16,6 +16,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def table(rows: list[tuple], ddl: str) -> pa.Table:
 
 
 class Block:
-    """One row of a block table. ``texts`` are slices of ``words`` between ``ends``."""
+    """One row of a block table. Texts are slices of ``words`` between ``ends``."""
 
     def __init__(self, row: dict) -> None:
         self.block = row["block"]
@@ -47,7 +48,7 @@ class Block:
         self.ends = np.frombuffer(row["ends"], np.int64)
         self.starts = np.concatenate([[0], self.ends[:-1]]).astype(np.int64)
         self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.words = np.frombuffer(row["words"], np.int32)
+        self.words = np.frombuffer(zstandard.decompress(row["words"]), np.int32)
 
 
 def token_blocks(docs: DataFrame, mark: str = "false", block_bytes: int = 4_000_000) -> DataFrame:
@@ -63,7 +64,7 @@ def token_blocks(docs: DataFrame, mark: str = "false", block_bytes: int = 4_000_
             ids, keys, marks, words = zip(*held)
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
             joined = np.concatenate(words)
-            row = (next(block_ids), ids, keys, marks, np.cumsum([len(w) for w in words]).tobytes(), hashes.tobytes(), joined.tobytes(), len(joined))
+            row = (next(block_ids), ids, keys, marks, np.cumsum([len(w) for w in words]).tobytes(), hashes.tobytes(), zstandard.compress(joined.tobytes()), len(joined))
             return table([row], BLOCKS).to_batches()[0]
 
         for batch in batches:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number written wholly as text: optional sign, digits, optional fraction.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Fuel burn to CO2: kilograms of jet fuel per US gallon, kilograms of CO2 per
 # kilogram of fuel, and kilograms per US short ton.

@@ -125,7 +125,7 @@ def with_instant(obs: DataFrame) -> DataFrame:
 def daily_counts(obs: DataFrame) -> DataFrame:
     """Timed reports per aircraft and batch day (the file's date folder), as the gold
     load stores them; a NULL-address report is dropped, repeats count."""
-    resolved = resolved_timestamp(obs.filter(F.col("hex").isNotNull()))
+    resolved = resolved_timestamp(obs).filter(F.col("hex").isNotNull())
     return resolved.groupBy(F.col("hex").alias("icao"), folder_day(F.col("source_file")).alias("day")).agg(
         F.count("timestamp_resolved").alias("count")
     )

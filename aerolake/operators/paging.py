@@ -46,10 +46,12 @@ def page_requests(requests: DataFrame, list_size) -> DataFrame:
     to ``page*num_results + num_results - 1``; ``list_size`` is a Column (per-request
     list length) or a number. The rows generated are bounded by the output.
     """
-    lo = F.col("page") * F.col("num_results") + 1
     size = list_size if isinstance(list_size, Column) else F.lit(list_size)
-    hi = F.least(F.col("page") * F.col("num_results") + F.col("num_results"), size)
-    return requests.filter(hi >= lo).withColumn("rank", F.explode(F.sequence(lo, hi).cast("array<bigint>")))
+    # Compared by division: the offsets of a page far past the end would overflow.
+    inside = (F.col("num_results") > 0) & (size > 0) & (F.col("page") <= F.floor((size - 1) / F.nullif(F.col("num_results"), F.lit(0))))
+    lo = F.when(inside, F.col("page") * F.col("num_results") + 1)
+    hi = F.when(inside, lo - 1 + F.least(F.col("num_results"), size - lo + 1))
+    return requests.filter(inside).withColumn("rank", F.explode(F.sequence(lo, hi).cast("array<bigint>")))
 
 
 def rank_within(df: DataFrame, key: str, order: list, name: str = "rank") -> DataFrame:

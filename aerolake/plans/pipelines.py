@@ -58,9 +58,9 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
         F.col("a.emergency").alias("emergency"),
     )
     aircraft = reports.select("day", "icao", "registration", "type").distinct()
-    write_layer(aircraft.sortWithinPartitions("icao"), layer_path(root, "prepared", "aircraft"))
+    write_layer(aircraft, layer_path(root, "prepared", "aircraft"), sort_by=("icao",))
     positions = reports.select("day", "icao", "timestamp", "lat", "lon")
-    write_layer(positions, layer_path(root, "prepared", "positions"))
+    write_layer(positions, layer_path(root, "prepared", "positions"), sort_by=("icao", "timestamp"))
     stats = reports.groupBy("day", "icao").agg(
         F.max(decimal_text_to_double(F.col("alt_baro"))).alias("max_altitude_baro"),
         F.max(nan_to_null(F.col("gs"))).alias("max_ground_speed"),

@@ -11,11 +11,14 @@ def write_csv_table(df: DataFrame, path: str, order_by: list, partition_by: str
 
     A global sort range-partitions the rows, so part files are written in parallel
     and concatenate, in name order, to the sorted table. NULL is written as an empty
-    field and read back as NULL; leading and trailing spaces are kept.
+    field and read back as NULL; leading and trailing spaces are kept. With
+    ``partition_by``, each of its values has a folder whose files are sorted so.
     """
+    folders = [partition_by] if partition_by else []
     (
-        df.orderBy(*order_by)
+        df.orderBy(*folders, *order_by)
         .write.mode("overwrite")
+        .partitionBy(*folders)
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -18,16 +18,17 @@ def layer_path(root: str, layer: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{dataset}"
 
 
-def write_layer(df: DataFrame, path: str, partition_by: str | None = "day") -> None:
+def write_layer(df: DataFrame, path: str, partition_by: str | None = "day", sort_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
 
-    Rows are sorted within files so that Parquet min/max statistics skip row groups on
-    later lookups by the first column.
+    Rows are sorted by ``sort_by`` (the first other column by default) within a partition,
+    so that Parquet min/max statistics skip row groups on later lookups. Ranges of these
+    keys are dealt to tasks, so a large day is written by several of them.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
-        df = df.repartition(partition_by)
-        writer = df.sortWithinPartitions(partition_by, df.columns[0]).write.mode("overwrite").option(
+        keys = [partition_by, *(sort_by or [c for c in df.columns if c != partition_by][:1])]
+        writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy(partition_by)
     writer.parquet(path)

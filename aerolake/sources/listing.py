@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from aerolake.functions import base_name, resolve_href
 
 _A_TAG = r"(?is)<a\b[^>]*>"
-_HREF = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+_COMMENT = r"(?s)<!--.*?-->"
+_HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
 
 
 def page_links(pages: DataFrame) -> DataFrame:
     """Every ``<a>`` tag of every page, in document order: ``page_url, link_pos, href``.
 
-    ``link_pos`` counts all ``a`` tags from 0; ``href`` is NULL for a tag without one.
+    ``link_pos`` counts all ``a`` tags outside comments from 0; ``href`` is NULL for a tag without one.
     """
     tags = pages.select(
         F.col("url").alias("page_url"),
-        F.posexplode(F.regexp_extract_all("html", F.lit(_A_TAG), 0)).alias("link_pos", "tag"),
+        F.posexplode(F.regexp_extract_all(F.regexp_replace("html", _COMMENT, ""), F.lit(_A_TAG), 0)).alias("link_pos", "tag"),
     )
     href = F.coalesce(
         *[F.nullif(F.regexp_extract("tag", _HREF, i), F.lit("")) for i in (1, 2, 3)]
     )
+    for entity, character in (("&quot;", '"'), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        href = F.replace(href, F.lit(entity), F.lit(character))
     has_href = F.col("tag").rlike(_HREF)
     return tags.select(
         "page_url",

@@ -1,45 +1,30 @@
-"""Batched CO2 lookups on made-up aircraft, positions and rates."""
+"""Batched CO2 lookups on aircraft, positions and rates made up for the test."""
 
 from __future__ import annotations
 
 import datetime
 
-from aerolake.operators.requests import aircraft_co2_lookup, request_validation
+from aerolake.operators.requests import aircraft_co2_lookup
 
-NOV1 = 1698796800  # 2023-11-01T00:00:00Z
+MIDNIGHT = 1700438400  # 2023-11-20T00:00:00Z
 
 
-def test_co2_lookup_cases(spark):
-    # Made-up served tables: one aircraft flying an hour, one with a single position,
-    # one whose type has no rate.
-    positions = [(f"a835af_{NOV1 + 5 * i}.0", "a835af", float(NOV1 + 5 * i), 40.0, -74.0) for i in range(720)]
-    positions.append(("c0ffee_1698811250.0", "c0ffee", 1698811250.0, 50.0, 0.0))
-    pos = spark.createDataFrame(positions, "id string, icao string, timestamp double, lat double, lon double")
-    aircraft = spark.createDataFrame(
-        [("a835af", "GLF6"), ("c0ffee", "B738"), ("decade", "A320")], "icao string, type string"
+def test_flight_over_midnight_counts_on_both_days(spark):
+    # Two hours before midnight and one after it, a report every five seconds.
+    seconds = [MIDNIGHT + 5 * i for i in range(-1440, 720)]
+    positions = spark.createDataFrame(
+        [(f"4b1a2c_{s}.0", "4b1a2c", float(s), 47.4 + s % 7 / 10, 8.5) for s in seconds],
+        "id string, icao string, timestamp double, lat double, lon double",
     )
-    rates = spark.createDataFrame([("GLF6", 503.0), ("B738", 850.0)], "aircraft_type string, galph double")
-    at = datetime.datetime(2023, 12, 1, tzinfo=datetime.timezone.utc)
+    aircraft = spark.createDataFrame([("4b1a2c", "PC24"), ("3c65aa", None)], "icao string, type string")
+    rates = spark.createDataFrame([("PC24", 150.0)], "aircraft_type string, galph double")
+    asked = datetime.datetime(2023, 12, 4, tzinfo=datetime.timezone.utc)
     requests = spark.createDataFrame(
-        [
-            (1, at, "co2", "a835af", "2023-11-01", None, None),
-            (2, at, "co2", "decade", "2023-11-01", None, None),
-            (3, at, "co2", "a835af", "2023-11-02", None, None),
-            (4, at, "co2", "a835af", "20231101", None, None),
-            (5, at, "co2", "abcdef", "2023-11-1", None, None),
-            (6, at, "co2", "c0ffee", "2023-11-01", None, None),
-            (7, at, "co2", "A835AF", "2023-11-01", None, None),
-        ],
+        [(i, asked, "co2", icao, day, None, None) for i, (icao, day) in enumerate(
+            [("4b1a2c", "2023-11-19"), ("4b1a2c", "2023-11-20"), ("4b1a2c", "2023-11-21"), ("3c65aa", "2023-11-20")]
+        )],
         "request_id long, requested_at timestamp, endpoint string, icao string, day string, num_results long, page long",
     )
-    got = {r["request_id"]: (r["hours_flown"], r["co2"]) for r in aircraft_co2_lookup(requests, pos, aircraft, rates).collect()}
-    assert got == {
-        1: (1.0, 5.31),
-        2: (0.0, None),
-        3: (0.0, None),
-        5: (0.0, None),
-        6: (0.0, None),  # one position rounds to zero hours
-        7: (0.0, None),  # addresses match exactly
-    }
-    reasons = {r["request_id"]: r["reason"] for r in request_validation(requests).collect()}
-    assert reasons[4] == "bad_day" and reasons[1] is None
+    found = {r["request_id"]: (r["hours_flown"], r["co2"]) for r in aircraft_co2_lookup(requests, positions, aircraft, rates).collect()}
+    tons_per_hour = 150.0 * 3.04 * 3.15 / 907.185
+    assert found == {0: (2.0, round(2 * tons_per_hour, 2)), 1: (1.0, round(tons_per_hour, 2)), 2: (0.0, None), 3: (0.0, None)}

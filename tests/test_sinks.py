@@ -118,7 +118,9 @@ def test_partitioned_csv_files_concatenate_sorted(spark):
     path = new_run_dir(spark, "csv-test")
     write_csv_table(df, path, ["icao"], partition_by="day")
     local = path.replace("file:", "")
-    for folder in sorted(glob.glob(os.path.join(local, "day=*"))):
+    folders = sorted(glob.glob(os.path.join(local, "day=*")))
+    assert len(folders) == 3
+    for folder in folders:
         lines = []
         for part in sorted(glob.glob(os.path.join(folder, "part-*.csv"))):
             lines += [line.strip() for line in open(part)][1:]

@@ -14,8 +14,8 @@ from bruteforce import decode, elements, folder_day, number, table, text
 
 # Made-up snapshot files, one per odd case the decoder must survive.
 DOC = {"now": 1698796805.0, "messages": 7, "aircraft": [
-    {"hex": "abc123", "r": "TEST123", "t": "B738", "alt_baro": 30000, "gs": 450, "emergency": "none",
-     "lat": 41.123, "lon": 2.123},
+    {"hex": "4d2228", "flight": "LAKE7   ", "t": "A21N", "alt_baro": 2875, "gs": 187.4, "squawk": "2041",
+     "emergency": "minfuel", "lat": 35.8571, "lon": 14.4775, "seen": 0.3},
     {"hex": "~def456", "alt_baro": "ground", "gs": "12", "emergency": ""},
     5,
 ]}
@@ -59,7 +59,7 @@ def test_gzip_and_plain_agree(made_up):
         by_file.setdefault(r["path"].rsplit("/", 1)[-1], []).append(tuple(list(r)[1:]))
     assert sorted(by_file["000000Z.json.gz"]) == sorted(by_file["000005Z.json.gz"])
     first = sorted(by_file["000000Z.json.gz"])
-    assert first[0][2:] == ("abc123", "TEST123", "B738", "30000", 450.0, "none", 41.123, 2.123)
+    assert first[0][2:] == ("4d2228", None, "A21N", "2875", 187.4, "minfuel", 35.8571, 14.4775)
     assert first[1][2:] == ("~def456", None, None, "ground", None, "", None, None)
     assert first[2][2:] == (None,) * 8  # an element that is not an object
     assert "000010Z.json.gz" not in by_file  # bare arrays give no rows here
@@ -72,7 +72,7 @@ def test_normalize_takes_bare_arrays_and_resolves_timestamps(made_up):
     assert got[("000010Z.json.gz", 0)] == ("aaa111", 1.5, "aaa111_1.5")  # seen: no timestamps in file
     assert got[("000025Z.json.gz", 0)] == ("bbb222", 1698796801.5, "bbb222_1698796801.5")
     assert got[("000025Z.json.gz", 1)] == ("ccc333", None, None)  # the file has timestamps
-    assert got[("000000Z.json.gz", 0)][2] == "abc123_1698796805.0"
+    assert got[("000000Z.json.gz", 0)][2] == "4d2228_1698796805.0"
 
 
 def python_explode(root, bare_arrays=False):

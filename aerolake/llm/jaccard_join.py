@@ -150,7 +150,8 @@ def _described(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _leaders(nodes: DataFrame, seed: int, percent: int) -> DataFrame:
-    """(a, b) links from each node to the smallest one of its component within its chunk."""
+    """(a, b) links from each node to the leader of its component within its chunk: the node
+    with most links, which is also the likeliest to link with what other chunks hold."""
 
     def link(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
@@ -162,7 +163,9 @@ def _leaders(nodes: DataFrame, seed: int, percent: int) -> DataFrame:
             if (lower == root).all():
                 break
             root = lower
-        return table([(ids[i], ids[r]) for i, r in enumerate(root) if i != r], "a long, b long")
+        order = np.lexsort((-near.sum(axis=1), root))
+        leader = dict(zip(root[order[::-1]], order[::-1]))
+        return table([(ids[i], ids[leader[r]]) for i, r in enumerate(root) if i != leader[r]], "a long, b long")
 
     keyed = nodes.withColumn("seed", F.get("seeds", F.lit(seed)))
     sizes = keyed.groupBy("seed").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -173,10 +176,12 @@ def _leaders(nodes: DataFrame, seed: int, percent: int) -> DataFrame:
 def _across(nodes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """(a, b) links between groups that the token-group matrix lets open."""
     placed = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("root", "node"))
-    entries = staged(placed.select("node", "group", "n", "shared", F.explode("rare").alias("token")), "rare-tokens")
+    entries = placed.select("node", "group", "n", "shared", F.posexplode("rare").alias("place", "token"))
+    # All nodes list their tokens in the same order, so the first one that two nodes have in common leaves only those after it.
+    entries = staged(entries.select("node", "group", "n", "token", (F.col("shared") - F.col("place")).alias("left")), "rare-tokens")
     # Members of one group that are equally large share an entry.
-    matrix = entries.groupBy("token", F.col("group").alias("other"), F.col("n").alias("other_n")).agg(F.max("shared").alias("other_shared"))
-    most = F.least("shared", "other_shared")
+    matrix = entries.groupBy("token", F.col("group").alias("other"), F.col("n").alias("other_n")).agg(F.max("left").alias("other_left"))
+    most = F.least("left", "other_left")
     queries = (
         entries.join(matrix, "token")
         .filter((F.col("group") != F.col("other")) & (100 * most >= percent * (F.col("n") + F.col("other_n") - most)))

@@ -499,7 +499,7 @@ def _latest_observed_positions(spark, root) -> DataFrame:
     silver = ob.silver_observations(_obs(spark, root)).filter(F.col("id").isNotNull())
     latest = st.latest_per_key(
         silver.select("id", "source_file", "pos", "icao", "timestamp", "lat", "lon", "day"),
-        ["id"],
+        ["id", "day"],  # an id has one day, and a filter on it reaches the rows before they are grouped
         ["source_file", "pos"],
     )
     return latest.select(

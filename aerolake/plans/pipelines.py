@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions import decimal_text_to_double, folder_day, nan_to_null, utc_day
+from aerolake.functions.json_text import is_json_object
 from aerolake.operators.files import first_files
 from aerolake.operators.fuel import clean_fuel_rates
 from aerolake.operators.observations import emergency_flag
 from aerolake.operators.registry import REGISTRY_COLUMNS, clean_registry
 from aerolake.operators.snapshots import normalize_snapshots
-from aerolake.sinks.tables import layer_path, table_exists, upsert, write_layer
-from aerolake.sources.fuel import doc_is_object, read_fuel_rates
+from aerolake.sinks.tables import fingerprint, layer_path, replace_partition, stage, table_exists, upsert, write_layer
+from aerolake.sources.fuel import read_fuel_rates
 from aerolake.sources.registry import read_registry, skipped_line_counts
 from aerolake.sources.snapshots import decode_contents, explode_elements, parse_documents
 
@@ -24,10 +25,34 @@ POSITION_COLUMNS = ["id", "icao", "timestamp", "lat", "lon", "altitude_baro", "g
 
 
 def write_silver(df: DataFrame, root: str, dataset: str, day_col: str = "day") -> None:
-    """Silver rows by day; rows without a day go to a separate quarantine folder."""
-    write_layer(df.filter(F.col(day_col).isNotNull()), layer_path(root, "silver", dataset), day_col)
-    undated = df.filter(F.col(day_col).isNull()).drop(day_col)
-    undated.write.mode("append").parquet(layer_path(root, "quarantine", dataset))
+    """Silver rows by day, each day replaced whole; rows without a day are quarantined."""
+    rows = stage(df, dataset)
+    write_layer(rows.filter(F.col(day_col).isNotNull()), layer_path(root, "silver", dataset), day_col)
+    quarantine(rows.filter(F.col(day_col).isNull()).drop(day_col), root, dataset)
+
+
+def quarantine(rows: DataFrame, root: str, dataset: str) -> None:
+    """Keep unusable rows in a folder named for their values, so that a rerun adds nothing."""
+    batch = fingerprint(rows, *rows.columns)
+    if batch:
+        write_layer(rows.withColumn("batch", F.lit(batch)), layer_path(root, "quarantine", dataset), "batch")
+
+
+def write_silver_batch(rows: DataFrame, root: str, dataset: str) -> None:
+    """Add the reports of some landed files to silver, under ``day=…/batch=…``.
+
+    The batch is named for its reports: a rerun replaces its own folders and no others.
+    Files that another batch has brought already are left out.
+    """
+    batch = fingerprint(rows, "path", "landed_at", "pos")
+    path = layer_path(root, "silver", dataset)
+    dated = rows.filter(F.col("day").isNotNull())
+    if batch and table_exists(rows.sparkSession, path):
+        others = rows.sparkSession.read.parquet(path).filter(F.col("batch") != batch)
+        dated = dated.join(others.select("path", "landed_at").distinct(), ["path", "landed_at"], "left_anti")
+    if batch:
+        write_layer(dated.withColumn("batch", F.lit(batch)), path, ("day", "batch"), sort_by=("icao", "timestamp"))
+    quarantine(rows.filter(F.col("day").isNull()).drop("day"), root, dataset)
 
 
 # ---------------------------------------------------------------------------
@@ -35,17 +60,18 @@ def write_silver(df: DataFrame, root: str, dataset: str, day_col: str = "day") -
 
 
 def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
-    """Aircraft, positions and statistics per date folder, each day replaced whole.
+    """Aircraft, positions and statistics per date folder, each day replaced whole, even
+    by nothing when its files hold no report any more.
 
     Files that are not one JSON object are listed in ``<root>/rejected/prepare``.
     Returns the statistics table as written.
     """
     parsed = parse_documents(decode_contents(files, keep=("path",)))
-    parsed.filter(F.col("status") != "object").select("path", "status").write.mode("overwrite").parquet(
+    parsed.select("path", "status").filter(F.col("status") != "object").write.mode("overwrite").parquet(
         layer_path(root, "rejected", "prepare")
     )
     elements = explode_elements(parsed.filter(F.col("status") == "object"))
-    reports = elements.filter(F.col("a.hex").isNotNull()).select(
+    reports = stage(elements.filter(F.col("a.hex").isNotNull()).select(
         folder_day(F.col("path")).alias("day"),
         F.col("a.hex").alias("icao"),
         F.col("a.r").alias("registration"),
@@ -56,7 +82,7 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
         F.col("a.alt_baro").alias("alt_baro"),
         F.col("a.gs").alias("gs"),
         F.col("a.emergency").alias("emergency"),
-    )
+    ), "reports")
     aircraft = reports.select("day", "icao", "registration", "type").distinct()
     write_layer(aircraft, layer_path(root, "prepared", "aircraft"), sort_by=("icao",))
     positions = reports.select("day", "icao", "timestamp", "lat", "lon")
@@ -67,6 +93,10 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
         F.max(emergency_flag(F.col("emergency"))).alias("had_emergency"),
     )
     write_layer(stats, layer_path(root, "prepared", "statistics"))
+    landed = files.select(folder_day(F.col("path")).alias("day")).filter("day is not null").distinct()
+    for row in landed.join(reports, "day", "left_anti").collect():  # one row per emptied day
+        for name, table in (("aircraft", aircraft), ("positions", positions), ("statistics", stats)):
+            replace_partition(table, layer_path(root, "prepared", name), row["day"])
     return spark.read.parquet(layer_path(root, "prepared", "statistics")).select(
         "day", "icao", "max_altitude_baro", "max_ground_speed", "had_emergency"
     )
@@ -89,18 +119,16 @@ POSITION_ORDER = ["landed_at", "path", "pos"]
 def history_ingest(spark: SparkSession, files: DataFrame, root: str, positions_path: str) -> None:
     """Landed files -> silver by day -> upsert into the positions table by id.
 
-    Among reports sharing an id the latest (landed_at, path, pos) wins; that order is
+    Files are decoded once; silver gains them beside those of earlier runs. Among reports sharing an id the latest (landed_at, path, pos) wins; that order is
     stored with each position, so later runs and batches compare against it.
     """
-    silver = normalize_snapshots(files, keep=("path", "landed_at")).withColumn(
-        "day", utc_day(F.col("timestamp"))
-    )
-    write_silver(silver, root, "positions")
-    updates = history_positions(spark.read.parquet(layer_path(root, "silver", "positions")))
+    reports = normalize_snapshots(files, keep=("path", "landed_at")).withColumn("day", utc_day(F.col("timestamp")))
+    reports = stage(reports, "reports")
+    write_silver_batch(reports, root, "positions")
     upsert(
         spark,
         positions_path,
-        updates,
+        history_positions(reports),
         keys=["id"],
         update_cols=["icao", "timestamp", "lat", "lon"],
         order_by=POSITION_ORDER,
@@ -223,7 +251,7 @@ def fuel_rates_load(spark: SparkSession, docs: DataFrame, root: str, rates_path:
 
     Fails when any document is not one JSON object.
     """
-    bad = docs.filter(~doc_is_object(F.col("doc"))).select("load_day").limit(1).collect()
+    bad = docs.filter(~is_json_object(F.col("doc"))).select("load_day").limit(1).collect()
     if bad:
         raise NotAJsonObject(f"fuel-rate document of {bad[0]['load_day']} is not a JSON object")
     clean = clean_fuel_rates(read_fuel_rates(docs))

@@ -13,12 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from aerolake.runtime import new_run_dir
+
 
 def layer_path(root: str, layer: str, dataset: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{dataset}"
 
 
-def write_layer(df: DataFrame, path: str, partition_by: str | None = "day", sort_by: tuple[str, ...] = ()) -> None:
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back, so that several writes
+    derive from rows computed once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fingerprint(df: DataFrame, *columns: str) -> str | None:
+    """A name for the rows of ``df`` that depends on their values alone; None without rows."""
+    hashes = F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))
+    rows, total = df.agg(F.count(F.lit(1)), hashes).first()
+    return f"rows-{rows}-{int(total) % 2**64:016x}" if rows else None
+
+
+def write_layer(
+    df: DataFrame, path: str, partition_by: str | tuple[str, ...] | None = "day", sort_by: tuple[str, ...] = ()
+) -> None:
     """Write ``df`` under ``path``, replacing only the partitions present in ``df``.
 
     Rows are sorted by ``sort_by`` (the first other column by default) within a partition,
@@ -27,10 +46,11 @@ def write_layer(df: DataFrame, path: str, partition_by: str | None = "day", sort
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
-        keys = [partition_by, *(sort_by or [c for c in df.columns if c != partition_by][:1])]
+        folders = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        keys = [*folders, *(sort_by or [c for c in df.columns if c not in folders][:1])]
         writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
-        ).partitionBy(partition_by)
+        ).partitionBy(*folders)
     writer.parquet(path)
 
 
@@ -148,8 +168,9 @@ def upsert(
     ``dedup_order`` only choose among the updates and are not stored. For a
     table partitioned by ``partition_col`` (which must be fixed per key, as a day
     derived from the key is), only partitions the updates touch are read and
-    rewritten. An unpartitioned table is rewritten through a staged copy, so the
-    table is never read while it is overwritten.
+    rewritten: their values, such as days, are few and prune the table's folders. An
+    unpartitioned table is rewritten through a staged copy beside it, which is removed
+    only after the table is complete again.
     """
     order_by = order_by or []
     dedup_order = dedup_order or []
@@ -167,8 +188,12 @@ def upsert(
         if c not in latest.columns:
             latest = latest.withColumn(c, F.lit(None).cast(existing.schema[c].dataType))
     if partition_col:
-        touched = latest.select(partition_col).distinct()
-        existing = existing.join(touched, partition_col, "left_semi")
+        latest = stage(latest, "updates")
+        values = [r[0] for r in latest.select(partition_col).distinct().collect()]
+        touched = F.col(partition_col).isin([v for v in values if v is not None])
+        if None in values:
+            touched = touched | F.col(partition_col).isNull()
+        existing = existing.filter(touched)
         merged = merge_rows(existing, latest, keys, update_cols, order_by)
         write_layer(merged, path, partition_col)
     else:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.json_text import is_json_object
+
 # Registry members we read; other members of a line are ignored.
 REGISTRY_FIELDS = "struct<icao:string,reg:string,icaotype:string,manufacturer:string,model:string,ownop:string,owner:string>"
 
@@ -15,7 +17,7 @@ def _trimmed(line):
 
 def line_is_object(line) -> F.Column:
     """True when the line, trimmed of white space, is one JSON object."""
-    return F.json_object_keys(_trimmed(line)).isNotNull()
+    return is_json_object(_trimmed(line))
 
 
 def read_registry(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.functions.json_text import is_json_array, is_json_object
+
 GZIP_MAGIC = b"\x1f\x8b"
 
 # Every documented aircraft field of the feed, with the type it is read as.
@@ -103,8 +105,8 @@ def decode_contents(files: DataFrame, keep: tuple[str, ...] = ("path", "landed_a
 def document_status(text: Column) -> Column:
     """'object' for one JSON object, 'array' for one JSON array, else 'bad'."""
     return (
-        F.when(F.json_object_keys(text).isNotNull(), F.lit("object"))
-        .when(F.json_array_length(text).isNotNull(), F.lit("array"))
+        F.when(is_json_object(text), F.lit("object"))
+        .when(is_json_array(text), F.lit("array"))
         .otherwise(F.lit("bad"))
     )
 
@@ -142,8 +144,3 @@ def explode_elements(parsed: DataFrame, fields: T.StructType = AIRCRAFT_FIELDS)
     return exploded.withColumn("a", F.from_json("element", fields)).withColumn(
         "pos", F.col("pos").cast("long")
     )
-
-
-def snapshot_elements(files: DataFrame, bare_arrays: bool = False, keep=("path", "landed_at")) -> DataFrame:
-    """Landed files straight to one row per aircraft element (see :func:`explode_elements`)."""
-    return explode_elements(parse_documents(decode_contents(files, keep), bare_arrays=bare_arrays))

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerolake.functions import utc_day
-from aerolake.operators.snapshots import normalize_snapshots
-from aerolake.plans.pipelines import POSITION_ORDER, history_positions
-from aerolake.sinks.tables import layer_path, upsert
+from aerolake.plans.pipelines import history_ingest
 
 
 def incremental_ingest(
@@ -20,36 +16,14 @@ def incremental_ingest(
 ) -> None:
     """Run the history load over a stream of landed files until it is drained.
 
-    Each micro-batch writes its silver rows under ``day=…/batch=…`` (a replayed batch
-    overwrites only its own folders) and upserts its positions by id. Among reports
-    sharing an id the latest (landed_at, path, pos) wins; that order is stored with
-    each position, so the result does not depend on batch boundaries or restarts.
+    Each micro-batch is one history load: silver gains its reports under ``day=…/batch=…``
+    (a replayed batch replaces only its own folders) and its positions are upserted by id.
+    Among reports sharing an id the latest (landed_at, path, pos) wins; that order is stored
+    with each position, so the result does not depend on batch boundaries or restarts.
     """
-    silver_path = layer_path(root, "silver", "positions")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        silver = (
-            normalize_snapshots(batch, keep=("path", "landed_at"))
-            .withColumn("day", utc_day(F.col("timestamp")))
-            .withColumn("batch", F.lit(batch_id).cast("long"))
-        )
-        dated = silver.filter(F.col("day").isNotNull())
-        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "day", "batch"
-        ).parquet(silver_path)
-        silver.filter(F.col("day").isNull()).drop("day").write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(layer_path(root, "quarantine", "positions"))
-        written = spark.read.parquet(silver_path).filter(F.col("batch") == batch_id)
-        upsert(
-            spark,
-            positions_path,
-            history_positions(written),
-            keys=["id"],
-            update_cols=["icao", "timestamp", "lat", "lon"],
-            order_by=POSITION_ORDER,
-            partition_col="day",
-        )
+        history_ingest(spark, batch, root, positions_path)
 
     query = (
         landed.writeStream.foreachBatch(load_batch)

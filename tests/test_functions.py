@@ -19,6 +19,7 @@ from aerolake.functions import (
     slot_file_name,
     utc_day,
 )
+from aerolake.functions.json_text import is_json_array, is_json_object
 
 
 def one_col(spark, values, type_):
@@ -106,3 +107,12 @@ def test_resolve_href_like_urljoin(spark):
     df = spark.createDataFrame([(page, h) for h in hrefs], "p string, h string")
     got = [r[0] for r in df.select(resolve_href(F.col("p"), F.col("h"))).collect()]
     assert got == [urljoin(page, h) for h in hrefs]
+
+
+def test_json_text_is_one_whole_value(spark):
+    objects = ["{}", ' {"a": [1]} \n']
+    others = ["[]", "", " ", "1", "{} {}", "{},{}", "{} junk", "{}]", "{}] [1", "{},1] junk", '{"a": 1', None]
+    rows = spark.createDataFrame([(t,) for t in objects + others], "t string")
+    assert [r[0] for r in rows.filter(is_json_object(rows.t)).collect()] == objects
+    rows = spark.createDataFrame([(t,) for t in ["[]", "[1, {}]", "[] x", "[1],[2]", "{}"]], "t string")
+    assert [r[0] for r in rows.filter(is_json_array(rows.t)).collect()] == ["[]", "[1, {}]"]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,9 +108,40 @@ def test_registry_load_rerun_changes_nothing(spark, tables):
 
 
 def test_fuel_load_rejects_a_document_that_is_not_an_object(spark):
-    import datetime
-
     docs = spark.createDataFrame([(datetime.date(2023, 9, 1), '["not", "an", "object"]')], "load_day date, doc string")
     out = new_run_dir(spark, "fuel-test")
     with pytest.raises(pl.NotAJsonObject):
         pl.fuel_rates_load(spark, docs, out, layer_path(out, "served", "fuel"))
+
+
+def _landed(spark, *files):
+    """Landed snapshot files with made-up aircraft: (path, text) each."""
+    rows = [(path, bytearray(body.encode()), datetime.datetime(2024, 3, 2, 8)) for path, body in files]
+    return spark.createDataFrame(rows, "path string, content binary, landed_at timestamp")
+
+
+def _snapshot(now, *addresses):
+    return json.dumps({"now": now, "aircraft": [{"hex": a, "lat": 1.5, "lon": 2.5} for a in addresses]})
+
+
+def test_history_loads_of_one_day_add_up_and_reruns_change_nothing(spark):
+    out = new_run_dir(spark, "history-test")
+    served, silver = layer_path(out, "served", "positions"), layer_path(out, "silver", "positions")
+    one = ("bronze/2024/03/01/a.json.gz", _snapshot(1709280000.0, "aaa001", "aaa002"))
+    two = ("bronze/2024/03/01/b.json.gz", _snapshot(1709280005.0, "aaa001"))
+    undated = ("bronze/2024/03/01/c.json.gz", '[{"hex": "aaa003"}]')
+    empty = ("bronze/2024/03/01/d.json.gz", "{} trailing text")
+    for files, reports in (([one, undated], 2), ([two], 3), ([two], 3), ([one, undated], 3), ([one, two], 3), ([empty], 3)):
+        pl.history_ingest(spark, _landed(spark, *files), out, served)
+        assert spark.read.parquet(silver).count() == reports
+        assert spark.read.parquet(served).count() == reports
+        assert spark.read.parquet(layer_path(out, "quarantine", "positions")).count() == 1
+
+
+def test_prepared_day_without_reports_is_cleared(spark):
+    out = new_run_dir(spark, "prepare-test")
+    first, second = "raw/2024/03/01/a.json.gz", "raw/2024/03/02/a.json.gz"
+    full = _landed(spark, (first, _snapshot(1709280000.0, "aaa001")), (second, _snapshot(1709366400.0, "aaa002")))
+    assert pl.prepare_day_tables(spark, full, out).count() == 2
+    left = pl.prepare_day_tables(spark, _landed(spark, (first, _snapshot(1709280000.0))), out).collect()
+    assert [r["icao"] for r in left] == ["aaa002"]

@@ -133,7 +133,7 @@ def _described(nodes: DataFrame, percent: int) -> DataFrame:
                 own = np.frombuffer(tokens, np.int64)
                 yield pa.record_batch({"node": np.full(len(own), node), "n": np.full(len(own), n), "token": own})
 
-    entries = staged(nodes.mapInArrow(listed, "node long, n long, token long"), "node-tokens")
+    entries = nodes.mapInArrow(listed, "node long, n long, token long")
     shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1")
     differ = F.col("n") - F.ceil(percent * F.col("n") / 100)
     # Two partners share one of their first tokens, rarest first; those that nobody shares come before all others.

@@ -43,11 +43,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared work folder and read it back.
 
     Cuts lineage so that a lost executor costs a re-read, and gives later joins the
-    measured size of what was written.
+    measured size of what was written. Spark removes shuffle files once the driver's JVM has
+    collected the plan that made them, so a collection follows each write: otherwise those
+    of all steps pile up on the executors' disks.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 

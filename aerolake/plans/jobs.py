@@ -249,9 +249,8 @@ def silver_observations(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "silver_observations")
     pl.write_silver(ob.silver_observations(_obs(spark, root)), out, "observations")
     dated = spark.read.parquet(st.layer_path(out, "silver", "observations"))
-    undated = spark.read.parquet(st.layer_path(out, "quarantine", "observations")).withColumn(
-        "day", F.lit(None).cast("date")
-    )
+    quarantined = st.read_or_empty(spark, st.layer_path(out, "quarantine", "observations"), dated.drop("day"))
+    undated = quarantined.withColumn("day", F.lit(None).cast("date"))
     cols = ["source_file", "pos", "icao", "timestamp", "id", "day", "r", "t", "alt_baro", "gs", "emergency", "lat", "lon"]
     return dated.select(*cols).unionByName(undated.select(*cols))
 

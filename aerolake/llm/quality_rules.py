@@ -111,8 +111,13 @@ def _shares() -> dict[str, Column]:
 
 
 def limits(docs: DataFrame, reach: float, least: int) -> DataFrame:
-    """Upper limit of each share per (lang, source): the upper quartile plus ``reach`` times
-    the distance between the quartiles."""
+    """Upper limit of each share per (lang, source), from the lower half of its documents.
+
+    Junk has high shares, so it moves the upper quartile once it is a quarter of a group, but
+    the median and what lies below only from a half on. The upper quartile is therefore taken
+    to lie as far above the median as the lower one lies below; the limit is that plus
+    ``reach`` times the distance between the two.
+    """
     by_group = docs.groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(share).alias(name) for name, share in _shares().items()]
     )
@@ -122,10 +127,15 @@ def limits(docs: DataFrame, reach: float, least: int) -> DataFrame:
 
     def chosen(name: str) -> Column:
         sketch = F.when(F.col("g.n") >= least, F.col(f"g.{name}")).when(F.col("l.n") >= least, F.col(f"l.{name}"))
-        quartiles = F.kll_sketch_get_quantile_double(
-            sketch.otherwise(F.lit(corpus[name])), F.array(F.lit(0.25), F.lit(0.75))
+        lower_half = F.kll_sketch_get_quantile_double(
+            sketch.otherwise(F.lit(corpus[name])), F.array(F.lit(0.25), F.lit(0.5))
         )
-        return let(quartiles, lambda q: q[1] + reach * F.greatest(q[1] - q[0], F.lit(SHARES[name]))).alias(name)
+
+        def limit(q: Column) -> Column:
+            spread = q[1] - q[0]
+            return q[1] + spread + reach * F.greatest(2 * spread, F.lit(SHARES[name]))
+
+        return let(lower_half, limit).alias(name)
 
     return (
         groups.alias("g")

@@ -91,6 +91,16 @@ def test_repeated_words_and_limits(docs, rows):
         assert (found[i]["measures"]["words"]["n_words"], found[i]["measures"]["words"]["n_repeat_words"]) == (len(w), len(twice))
 
 
+def test_junk_does_not_set_its_own_limit(spark):
+    dice = random.Random(3)
+    # Two of five texts are junk made up for the test: a run of symbols after every word.
+    texts = [re.sub(r"(?= |$)", "###", words(dice, 40)) if i % 5 < 2 else words(dice, 40) for i in range(400)]
+    frame = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = by_id(quality_rules.judge(frame, ["doc_id"]))
+    assert not any(r["base_failed"] for r in found.values())
+    assert {i for i, r in found.items() if r["kept"]} == {i for i in range(400) if i % 5 >= 2}
+
+
 def test_components_equal_brute_force(docs, rows, nothing):
     sets = []
     for _, text, *_ in rows:

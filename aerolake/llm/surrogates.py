@@ -1,7 +1,8 @@
 """Replacing private data by surrogates of the same kind.
 
 E-mail addresses, telephone, card and social-security numbers, IP addresses and names after
-a form of address are found in whole texts. Each distinct value gets one surrogate, derived from a secret key,
+a form of address are found in whole texts, and with them every other mention of those names in
+the same text. Each distinct value gets one surrogate, derived from a secret key,
 that has its type, format, script and (for names) gender. Surrogates that clash with each
 other or with a real value are drawn again, so different people stay different
 and every mention of one person stays the same person, across all documents.
@@ -9,7 +10,7 @@ and every mention of one person stays the same person, across all documents.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.llm.text import let, staged, text_key
@@ -18,15 +19,19 @@ from aerolake.llm.text import let, staged, text_key
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Госпожа")
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 NEUTRAL = ("Dr", "Prof")
+ADDRESS = "(?:" + "|".join(FEMALE + MALE + NEUTRAL) + ")"
+#: One word of a name: no form of address, and without a possessive ending.
+NAME_WORD = rf"(?!{ADDRESS}(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))+"
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
-    "name": r"(?<=(?<!\p{L})(?:" + "|".join(FEMALE + MALE + NEUTRAL) + r")\.?\x20)\p{Lu}[\p{L}'-]+(?:\x20\p{Lu}[\p{L}'-]+){0,2}",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){ADDRESS}\.?\x20){NAME_WORD}(?:\x20{NAME_WORD}){{0,2}}",
 }
 ANY = "|".join(KINDS.values())
+LONE_WORD = r"(?<!\p{L})" + NAME_WORD
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдклмнпрстфз"}
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
 ENDINGS = {"latin": {"f": "a", "m": "o", "n": "en"}, "cyrillic": {"f": "а", "m": "ор", "n": "ин"}}
@@ -87,8 +92,7 @@ def _surrogate(key: str, attempt: int) -> Column:
             for i in range(min(3 + attempt, 8)) for j, chars in enumerate((CONSONANTS[script], VOWELS[script]))
         ]
         ending = F.element_at(F.create_map(*[F.lit(x) for pair in ENDINGS[script].items() for x in pair]), gender)
-        made = F.initcap(F.concat(*syllables[:-1], ending))
-        return F.when((F.upper("value") == F.col("value")) & (F.length("value") > 1), F.upper(made)).otherwise(made)
+        return F.initcap(F.concat(*syllables[:-1], ending))
 
     return (
         F.when(kind == "email", F.concat(same_format(F.substring_index(value, "@", 1)), F.lit("@"), F.left(letters, F.lit(6)), F.lit(".example.org")))
@@ -117,36 +121,90 @@ def distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
         attempt += 1
 
 
+def _one_gender(found: DataFrame) -> DataFrame:
+    """Gives every mention of a full name the gender that its forms of address tell anywhere;
+    names without one, or with both, are neutral."""
+    named = F.col("kind") == "name"
+    told = (
+        found.filter(named & (F.col("gender") != "n")).groupBy(F.lower("value").alias("full_name"))
+        .agg(F.min("gender").alias("told"), F.max("gender").alias("other")).filter("told = other").drop("other")
+    )
+    return found.join(told, named & (F.lower("value") == F.col("full_name")), "left").withColumn(
+        "gender", F.when(named, F.coalesce("told", F.lit("n"))).otherwise(F.col("gender"))
+    )
+
+
+def _as_written(word: Column, surrogate: Column) -> Column:
+    """The surrogate of a name's word, in capitals where the word is."""
+    return F.when(F.upper(word) == word, F.upper(surrogate)).otherwise(surrogate)
+
+
+def _with_lone_names(text: Column, names: Column) -> Column:
+    """``text`` with each word that is in ``names`` (lower-case word to surrogate) replaced."""
+
+    def swapped(word: Column) -> Column:
+        return _as_written(word, F.try_element_at(names, F.lower(word)))
+
+    def parts(word: Column) -> Column:
+        return F.array_join(F.transform(F.split(word, "-"), lambda x: F.coalesce(swapped(x), x)), "-")
+
+    return F.array_join(
+        F.zip_with(
+            F.split(text, LONE_WORD, -1), F.regexp_extract_all(text, F.lit(LONE_WORD), F.lit(0)),
+            lambda before, word: F.concat(before, F.coalesce(swapped(word), parts(word), F.lit(""))),
+        ),
+        "",
+    )
+
+
 def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     """All input columns with private data in ``text`` replaced, and ``n_replaced``.
 
     A null text stays null. Names are replaced word by word, so that a surname alone and
-    with a given name stay the same person. The same key gives the same surrogates.
+    with a given name stay the same person, also where no form of address stands before them;
+    ``n_replaced`` does not count those. The same key gives the same surrogates.
     """
     found = staged(mentions(docs), "private-data")
+    named = F.col("kind") == "name"
+    same_word = Window.partitionBy("doc_id", "text_key", "kind", "value")
     words = (
-        found.select("doc_id", "text_key", F.posexplode("found").alias("i", "m"))
-        .select(
-            "doc_id", "text_key", "i", "m.kind",
-            F.posexplode(F.when(F.col("m.kind") == "name", F.split("m.value", " ")).otherwise(F.array("m.value"))).alias("j", "value"),
-            F.size(F.split("m.value", " ")).alias("n"), "m.gender",
-        )
-        # A surname alone does not tell a gender.
-        .withColumn("gender", F.when((F.col("kind") == "name") & (F.col("j") == F.col("n") - 1), "n").otherwise(F.col("gender")))
-        .drop("n")
+        _one_gender(found.select("doc_id", "text_key", F.posexplode("found").alias("i", "m")).select("doc_id", "text_key", "i", "m.*"))
+        .withColumn("words", F.when(named, F.split("value", " ")).otherwise(F.array("value")))
+        .select("doc_id", "text_key", "i", "kind", "gender", F.size("words").alias("n"), F.posexplode("words").alias("j", "word"))
+        .withColumn("value", F.when(named, F.lower("word")).otherwise(F.col("word")))
+        # A surname does not tell a gender; a word alone is one, unless the text has it as a given name.
+        .withColumn("gender", F.when(named & (F.col("j") == F.col("n") - 1), "n").otherwise(F.col("gender")))
+        .withColumn("gender", F.when(F.col("n") == 1, F.min("gender").over(same_word)).otherwise(F.col("gender")))
     )
     known = distinct_surrogates(words.select("kind", "gender", "value").distinct(), key)
+    part = F.struct(
+        "j", F.when(named, _as_written(F.col("word"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("by"),
+        F.when(named, F.struct("value", "gender", "surrogate")).alias("name"),
+    )
     whole = (
         words.join(known, ["kind", "gender", "value"]).groupBy("doc_id", "text_key", "i")
-        .agg(F.array_sort(F.collect_set(F.struct("j", "surrogate"))).alias("parts"))
-        .select("doc_id", "text_key", F.struct("i", F.array_join(F.col("parts.surrogate"), " ").alias("by")).alias("swap"))
+        .agg(F.array_sort(F.collect_set(part)).alias("parts"))
+        .select(
+            "doc_id", "text_key",
+            F.struct("i", F.array_join(F.col("parts.by"), " ").alias("by"), F.array_compact("parts.name").alias("names")).alias("swap"),
+        )
+    )
+
+    def by_word(names: Column) -> Column:
+        firsts = F.filter(names, lambda x, i: (i == 0) | (F.get(names, i - 1)["value"] != x["value"]))
+        return F.map_from_entries(F.transform(firsts, lambda x: F.struct(x["value"], x["surrogate"])))
+
+    swaps = whole.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list("swap")).alias("swaps")).select(
+        "doc_id", "text_key", F.col("swaps.by").alias("swaps"),
+        let(F.array_sort(F.array_distinct(F.flatten("swaps.names"))), by_word).alias("names"),
     )
-    swaps = whole.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_list("swap")).alias("swaps"))
 
     def rebuilt(gaps: Column) -> Column:
-        return F.array_join(
-            F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(F.col("s.swaps.by"), i), F.lit("")))), ""
-        )
+        def one(gap: Column, i: Column) -> Column:
+            kept = F.when(F.size("s.names") > 0, _with_lone_names(gap, F.col("s.names"))).otherwise(gap)
+            return F.concat(kept, F.coalesce(F.get(F.col("s.swaps"), i), F.lit("")))
+
+        return F.array_join(F.transform(gaps, one), "")
 
     text = F.when(F.col("s.swaps").isNull(), F.col("d.text")).otherwise(let(F.split("d.text", ANY, -1), rebuilt))
     columns = [c for c in docs.columns if c != "n_replaced"]

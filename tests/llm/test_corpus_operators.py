@@ -175,3 +175,18 @@ def test_surrogates_are_distinct_and_consistent(spark):
     surname, mail = re.fullmatch(r"Mrs \w+ (\w+), (\S+), .*", first).groups()
     assert second.startswith(f"Mr {surname} wrote to {mail} from ")
     assert found[2]["text"] == texts[2] and found[3]["text"] is None
+
+
+def test_every_mention_of_a_name_is_one_person(spark):
+    # All people here are made up.
+    texts = [
+        "Anna is in. Mrs Anna Berg called. Berg said: BERG's car, Anna-Berg, Bergen. Ms Anna left, Herr Dr. Berg too.",
+        "Dr Anna Berg", "Dr Kim Olsen", "Berg and Anna without a form of address.",
+    ]
+    found = by_id(surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    given, surname = re.fullmatch(r"Dr (\w+a) (\w+)", found[1]["text"]).groups()
+    assert found[0]["text"] == (
+        f"{given} is in. Mrs {given} {surname} called. {surname} said: {surname.upper()}'s car, {given}-{surname}, Bergen. "
+        f"Ms {given} left, Herr Dr. {surname} too."
+    )
+    assert re.fullmatch(r"Dr \w+en \w+", found[2]["text"]) and found[3]["text"] == texts[3]

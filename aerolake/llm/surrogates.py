@@ -22,12 +22,23 @@ NEUTRAL = ("Dr", "Prof")
 ADDRESS = "(?:" + "|".join(FEMALE + MALE + NEUTRAL) + ")"
 #: One word of a name: no form of address, and without a possessive ending.
 NAME_WORD = rf"(?!{ADDRESS}(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))+"
+ABROAD = r"(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\)[ .-]?)?"
+#: How telephone numbers are grouped. The first that fits ends the number, so digits after it stay.
+PHONES = (
+    rf"(?:{ABROAD})?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]\d{{3,4}}(?!\w)",  # +1 (555) 010-2030
+    rf"{ABROAD}\d\d(?:[ .-]\d\d){{3,4}}(?!\w|[.-]\d)",  # +45 00 01 02 03
+    rf"(?<!\d[.-])(?:{ABROAD}|0)[1-9](?:[ .-]\d\d){{4}}(?!\w|[.-]\d)",  # 06 00 01 02 03
+    rf"(?:{ABROAD}|(?=\(?0)|8[ -]?(?=\())(?:\(\d{{2,5}}\)[ .-]?|\d{{1,3}}[ .-])\d{{3}}(?:[ .-]\d\d){{2}}(?!\w|[.-]\d)",  # +7 495 000-01-02
+    rf"{ABROAD}(?:\(\d{{2,5}}\)[ /-]?|\d{{1,5}}[ /-])\d{{4,8}}(?!\w|[.-]\d)",  # +49 30 01020304
+    r"(?:\(0[1-9]\d{1,3}\)[ /-]?|0[1-9]\d{1,3}[ /-])\d{5,8}(?!\w|[.-]\d)",  # 030/01020304
+    r"\+\d{8,15}(?!\w)",  # +15550102030
+)
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?!\w)",
+    "phone": r"(?=[+(\d])(?<![\w+])(?:" + "|".join(PHONES) + ")",
     "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){ADDRESS}\.?\x20){NAME_WORD}(?:\x20{NAME_WORD}){{0,2}}",
 }
 ANY = "|".join(KINDS.values())

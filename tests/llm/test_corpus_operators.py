@@ -190,3 +190,18 @@ def test_every_mention_of_a_name_is_one_person(spark):
         f"Ms {given} left, Herr Dr. {surname} too."
     )
     assert re.fullmatch(r"Dr \w+en \w+", found[2]["text"]) and found[3]["text"] == texts[3]
+
+
+def test_telephone_numbers_of_any_grouping(spark):
+    # Made-up numbers in the groupings of several countries.
+    numbers = [
+        "+15550102030", "(555)010-2030", "+1(555)010-2030", "+49 30 01020304", "030/01020304", "06 00 01 02 03", "+33 6 00 01 02 03",
+        "+44 (0)20 7946 0958", "+7 495 000-01-02", "8 (495) 000-01-02", "+45 00 01 02 03", "+49 30 01 02 03 04", "+34 91 000 01 02",
+    ]
+    others = "2024-01-02, 05/2024, 01-02-03-04-05-06."
+    texts = [f"Call {number} 10.20.30.40 or not, {others}" for number in numbers]
+    found = by_id(surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    for i, number in enumerate(numbers):
+        called, rest = re.fullmatch(r"Call (.+) 10\.\d+\.\d+\.\d+ or not, (.*)", found[i]["text"]).groups()
+        assert re.sub(r"\d", "0", called) == re.sub(r"\d", "0", number) and called != number
+        assert rest == others and found[i]["n_replaced"] == 2

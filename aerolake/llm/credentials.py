@@ -35,7 +35,7 @@ STRONG = (
     Part("hex", "secret", r"[0-9a-f]{24,}"),
 )
 WEAK = (
-    Part("key", "secret", r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    Part("key", "secret", r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     Part("login", "identity", r"""(?i)\b(?:user|username|login|client_?id|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}"""),
     Part("endpoint", "endpoint", r"""(?i)\b[a-z][a-z0-9+.:-]{1,30}://[^\s"'<>]{3,}"""),
 )
@@ -118,9 +118,8 @@ def _linked(scanned: DataFrame, scope: int) -> DataFrame:
         )
 
     weak, other = dealt(F.col("weak"), scope).alias("w"), dealt(F.concat("strong", "weak"), 0).alias("o")
-    complementary = (F.col("w.role") != F.col("o.role")) & (
-        (F.col("w.role") == "secret") & (F.col("o.role") == "identity") | (F.col("o.role") == "secret")
-    )
+    # Every credential has a secret; an identity and an endpoint alone are harmless.
+    complementary = (F.col("w.role") == "secret") != (F.col("o.role") == "secret")
     return weak.join(
         other,
         F.col("w.doc_id").eqNullSafe(F.col("o.doc_id"))

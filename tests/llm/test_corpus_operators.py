@@ -62,6 +62,13 @@ def test_weak_credentials_need_a_partner(spark):
     assert [(s["start"], s["end"]) for s in found[0]["spans"]] == [(0, 20), (26, 66)]
 
 
+def test_keys_in_settings_and_beside_endpoints(spark):
+    key = "Zx9" + "aB3dE6gH" * 4 + "qRs7T"  # a made-up key
+    texts = [f"AWS_ACCESS_KEY_ID=AKIA{'Q' * 16}\nAWS_SECRET_ACCESS_KEY={key}", f"{key} https://example.org/x", f"AWS_SECRET_ACCESS_KEY={key}"]
+    found = by_id(credentials.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {i: [s["kind"] for s in r["spans"]] for i, r in found.items()} == {0: ["access", "key"], 1: ["key", "endpoint"], 2: []}
+
+
 def test_mix_meets_targets_and_repeats(docs, rows, nothing):
     plan, draws = mixing.plan_mix(docs, block_words=50, shard_blocks=4)
     targets = {r["source_no"]: r["target"] for r in plan.collect()}

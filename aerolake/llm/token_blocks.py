@@ -111,12 +111,14 @@ def ask(block: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> pa.Tab
 
 
 def answered(keys: np.ndarray, answers: pa.Table, kind: type, width: int = 1) -> np.ndarray:
-    """The totals of the keys that a block asked for, in the order of the keys."""
-    totals = np.zeros((len(keys), width), kind)
+    """The totals of the keys that a block asked for, in the order of the keys; whole numbers as 64-bit."""
+    totals = np.zeros((len(keys), width), np.int64 if np.issubdtype(kind, np.integer) else kind)
     rows = {r["part"]: r["totals"] for r in answers.select(["part", "totals"]).to_pylist()}
     if rows:
-        order = np.argsort((keys % np.uint64(answers["parts"][0].as_py())).astype(np.int64), kind="stable")
-        totals[order] = np.frombuffer(b"".join(rows[p] for p in sorted(rows)), kind).reshape(-1, width)
+        part = (keys % np.uint64(answers["parts"][0].as_py())).astype(np.int64)
+        asked = width * np.bincount(part)
+        sent = [np.frombuffer(rows[p], f"{np.dtype(kind).kind}{len(rows[p]) // asked[p]}") for p in sorted(rows)]
+        totals[np.argsort(part, kind="stable")] = np.concatenate(sent).reshape(-1, width)
     return totals[:, 0] if width == 1 else totals
 
 
@@ -127,7 +129,8 @@ def part_count(blocks: DataFrame, keys_per_part: int = 1_000_000) -> int:
 def key_totals(requests: DataFrame, parts: int, kind: type, width: int = 1, histogram: int = 0) -> DataFrame:
     """Sums the amounts of equal keys over all blocks and answers each block.
 
-    ``width`` amounts belong to each key. With a ``histogram``, rows without a block tell for
+    ``width`` amounts of ``kind`` belong to each key. Totals of whole numbers are sent as 32-bit
+    numbers, or as 64-bit ones in parts where a total needs that. With a ``histogram``, rows without a block tell for
     each part how many keys have a total of 0, 1, ... up to that number, then the sum of all totals
     and the number of keys that have any.
     """
@@ -136,7 +139,9 @@ def key_totals(requests: DataFrame, parts: int, kind: type, width: int = 1, hist
         keys = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
         amounts = np.concatenate([np.frombuffer(a, kind) for a in rows["amounts"].to_pylist()]).reshape(-1, width)
         distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.stack([np.bincount(where, weights=a, minlength=len(distinct)) for a in amounts.T], axis=1).astype(kind)
+        sums = np.stack([np.bincount(where, weights=a, minlength=len(distinct)) for a in amounts.T], axis=1)
+        if np.issubdtype(kind, np.integer):
+            sums = sums.astype(np.int32 if sums.max(initial=0) < 2**31 else np.int64)
         answers = np.split(sums[where], np.cumsum([len(k) for k in keys])[:-1])
         out = [(p, b, t.tobytes()) for p, b, t in zip(rows["part"].to_pylist(), rows["block"].to_pylist(), answers)]
         if histogram:

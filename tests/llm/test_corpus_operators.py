@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.llm import (
-    credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_model, quality_rules, surrogates, vector_search,
+    credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_model, quality_rules, surrogates, token_blocks, vector_search,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, shard int, n_lines int"
@@ -139,6 +139,15 @@ def test_backoff_model_sums_to_one(spark):
     assert math.isclose(empty + one @ inverse_end, 1, rel_tol=1e-9)
 
 
+def test_totals_above_32_bits(spark):
+    keys, most = np.array([6, 3, 9, 4], np.uint64), 2**31 - 1
+    asked = [r for b in (0, 1) for r in token_blocks.ask(b, keys, np.array([most, 1, 2, 3], np.int32), 2).to_pylist()]
+    requests = spark.createDataFrame([tuple(r.values()) for r in asked], token_blocks.REQUESTS)
+    totals = token_blocks.key_totals(requests, 2, np.int32, histogram=6)
+    assert token_blocks.answered(keys, totals.filter("block = 1").toArrow(), np.int32).tolist() == [2 * most, 2, 4, 6]
+    assert katz.Counted(totals).tokens == 2 * most + 12
+
+
 def test_packing_round_trip(docs, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encode = packing.Encoder(path, 1)

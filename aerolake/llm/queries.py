@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import credentials, jaccard_join, katz, line_dedup, mixing, packing, quality_model, quality_rules, surrogates, vector_search
+from aerolake.llm import (
+    credentials, divergence, importance, jaccard_join, katz, line_dedup, mixing, packing, quality_model, quality_rules, sharding,
+    surrogates, vector_search,
+)
 from aerolake.sources.tables import read_table
 
 
@@ -97,3 +100,26 @@ def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
     """Documents with private data replaced by surrogates."""
     docs = documents(spark, root).select("doc_id", "text")
     return surrogates.replace_private_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in 16 shards, and its shard once there are 17."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    sized = documents(spark, root).select(
+        "doc_id", (F.length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law")
+    )
+    return sharding.place(sized, "doc_id", 16, ("text_crc32", "size"), grown=17).select(
+        "doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long"), "grown_shard"
+    )
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the word use of each source lies from the others of its language, and its typical terms."""
+    return divergence.source_divergence(documents(spark, root))
+
+
+def importance_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return importance.resample(documents(spark, root), read_table(spark, root, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank"
+    )

@@ -44,6 +44,33 @@ def aircraft_day_co2(positions: DataFrame, served_aircraft: DataFrame, rates: Da
     )
 
 
+def touched_aircraft_days(served: DataFrame, updates: DataFrame) -> DataFrame:
+    """(icao, day, added): aircraft-days whose number of positions changes when ``updates``, one
+    row per id, are merged into ``served``. An update of a known id takes the place of its old row."""
+    replaced = served.join(updates.select("id"), "id", "left_semi")
+    moves = updates.select("icao", "timestamp", F.lit(1).alias("n")).union(replaced.select("icao", "timestamp", F.lit(-1)))
+    known = moves.filter(F.col("icao").isNotNull() & F.col("timestamp").isNotNull())
+    return known.groupBy("icao", utc_day(F.col("timestamp")).alias("day")).agg(F.sum("n").alias("added")).filter("added <> 0")
+
+
+def restated_emissions(served: DataFrame, updates: DataFrame, types: DataFrame, rates: DataFrame) -> DataFrame:
+    """Positions, hours and CO2 of every touched aircraft-day before and after a merge.
+
+    Only positions of touched aircraft-days are counted; the figures after follow from the change.
+    """
+    touched = touched_aircraft_days(served, updates)
+    before = served.withColumn("day", utc_day(F.col("timestamp"))).join(touched.select("icao", "day"), ["icao", "day"], "left_semi")
+    counted = touched.join(before.groupBy("icao", "day").agg(F.count(F.lit(1)).alias("n")), ["icao", "day"], "left")
+    figures = counted.select("icao", "day", F.coalesce("n", F.lit(0)).alias("positions_before"), "added")
+    figures = figures.withColumn("positions_after", F.col("positions_before") + F.col("added")).drop("added")
+    for when in ("before", "after"):
+        hours = figures.withColumn("hours_flown", hours_from_positions(F.col(f"positions_{when}")))
+        figures = with_co2(hours, types, rates).withColumnsRenamed({"hours_flown": f"hours_{when}", "co2": f"co2_{when}"})
+    return figures.select(
+        "icao", "day", "positions_before", "positions_after", "hours_before", "hours_after", "co2_before", "co2_after"
+    )
+
+
 def observed_hours(obs: DataFrame) -> DataFrame:
     """Per (icao, day) of the observation history: hours from distinct report instants.
 

@@ -86,6 +86,27 @@ def registry_changes_between_loads(clean: DataFrame) -> DataFrame:
     )
 
 
+def registry_periods(clean: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The values of every aircraft over time: one row per icao and period, from ``valid_from`` up to,
+    but not including, ``valid_to``, which is NULL for the latest period.
+
+    Within a load the last line of an icao counts; an icao missing from a load keeps its values, and a
+    load that repeats them starts no period. ``known`` periods are carried on: loads may come
+    in any number of calls, in date order, and loading one again changes nothing.
+    """
+    starts = latest_records(clean, keys=("load_day", "icao")).withColumnRenamed("load_day", "valid_from").withColumn("_known", F.lit(0))
+    if known is not None:
+        starts = starts.unionByName(known.drop("valid_to").withColumn("_known", F.lit(1)))
+        # A load given again replaces what it said before.
+        starts = starts.groupBy("icao", "valid_from").agg(F.min(F.struct("_known", *REGISTRY_COLUMNS)).alias("_s")).select(
+            "icao", "valid_from", *[f"_s.{c}" for c in REGISTRY_COLUMNS]
+        )
+    by_day = Window.partitionBy("icao").orderBy("valid_from")
+    values = F.struct(*REGISTRY_COLUMNS)
+    changed = starts.withColumn("_new", ~F.coalesce(values == F.lag(values).over(by_day), F.lit(False))).filter("_new")
+    return changed.select("icao", "valid_from", F.lead("valid_from").over(by_day).alias("valid_to"), *REGISTRY_COLUMNS)
+
+
 def registry_details(state: DataFrame) -> DataFrame:
     """Registry rows in the served aircraft layout: owner is the operator, else the owner."""
     def blank_null(c):

@@ -5,92 +5,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions import folder_day, position_id
+from aerolake.functions import folder_day, position_id, utc_day
 from aerolake.operators.paging import rank_within
-from aerolake.sources.snapshots import decode_contents, explode_elements, parse_documents
-
-_TIMESTAMP_ONLY = "struct<timestamp:double>"
+from aerolake.sources.snapshots import FEED_FIELDS, read_headers, read_reports
 
 
 def read_snapshots(files: DataFrame) -> DataFrame:
     """Per file: parse status ('object', 'array', 'bad') and header fields."""
-    parsed = parse_documents(decode_contents(files, keep=("path",)))
-    status = F.col("status")
-    aircraft = (
-        F.when(status == "object", F.coalesce(F.size("elements"), F.lit(0)))
-        .when(status == "array", F.json_array_length("text"))
-    )
-    return parsed.select("path", "status", "now", "messages", aircraft.cast("long").alias("aircraft"))
+    return read_headers(files)
 
 
 def explode_snapshots(files: DataFrame, keep=("path",)) -> DataFrame:
     """One row per aircraft element of every JSON-object file, stamped with ``now``
-    (0 when the file has none)."""
-    elements = explode_elements(parse_documents(decode_contents(files, keep=keep)))
-    a = F.col("a")
-    return elements.select(
-        *keep,
-        "pos",
-        F.coalesce(F.col("now"), F.lit(0.0)).alias("now"),
-        a["hex"].alias("hex"),
-        a["r"].alias("r"),
-        a["t"].alias("t"),
-        a["alt_baro"].alias("alt_baro"),
-        a["gs"].alias("gs"),
-        a["emergency"].alias("emergency"),
-        a["lat"].alias("lat"),
-        a["lon"].alias("lon"),
-    )
+    (0 when the file has none). Texts are the members as written, whatever their kind."""
+    fields = {
+        "hex": "text", "r": "text", "t": "text", "alt_baro": "text", "gs": "double", "emergency": "text", "lat": "double", "lon": "double",
+    }
+    return read_reports(files, keep, fields).drop("timed_file").withColumn("now", F.coalesce("now", F.lit(0.0)))
 
 
-def normalize_snapshots(files: DataFrame, keep=("path", "landed_at")) -> DataFrame:
-    """Silver reports of landed files as the history load builds them.
+def _stamped(files: DataFrame, keep, fields: dict[str, str], **options) -> DataFrame:
+    """Reports with ``icao``, a resolved ``timestamp`` and the position ``id``.
 
-    A bare JSON array is the aircraft list of a file without ``now``. timestamp = the
-    element's own, else non-zero ``now``, else the element's ``seen`` when no element
-    of that file has a timestamp. The per-file flag is computed on the element array
-    before exploding, so it needs no shuffle.
+    A bare JSON array is the aircraft list of a file without ``now``. timestamp = the element's
+    own, else non-zero ``now``, else the element's ``seen`` when no element of that file has a timestamp.
     """
-    parsed = parse_documents(decode_contents(files, keep=keep), bare_arrays=True)
-    has_ts = F.exists(
-        F.col("elements"), lambda e: F.from_json(e, _TIMESTAMP_ONLY)["timestamp"].isNotNull()
-    )
-    flagged = parsed.withColumn("_file_has_ts", F.coalesce(has_ts, F.lit(False)))
-    elements = explode_elements(flagged)
-    a = F.col("a")
-    ts = F.coalesce(
-        a["timestamp"],
-        F.when(F.col("now") != 0, F.col("now")),
-        F.when(~F.col("_file_has_ts"), a["seen"]),
-    )
-    return elements.select(
-        *keep,
-        "pos",
-        a["hex"].alias("icao"),
-        ts.alias("timestamp"),
-        position_id(a["hex"], ts).alias("id"),
-        a["lat"].alias("lat"),
-        a["lon"].alias("lon"),
-        a["alt_baro"].alias("alt_baro"),
-        a["gs"].alias("gs"),
-        a["r"].alias("r"),
-        a["t"].alias("t"),
-        a["emergency"].alias("emergency"),
-        "now",
+    reports = read_reports(files, keep, {"hex": "text", "timestamp": "double", **fields}, bare_arrays=True, **options)
+    resolved = F.coalesce("timestamp", F.when(F.col("now") != 0, F.col("now")), F.when(~F.col("timed_file"), F.col("seen")))
+    stamped = reports.withColumn("timestamp", resolved).withColumnRenamed("hex", "icao")
+    return stamped.withColumn("id", position_id(F.col("icao"), F.col("timestamp")))
+
+
+def feed_reports(files: DataFrame, keep=("path", "landed_at")) -> DataFrame:
+    """Silver reports as the history load builds them, with every field of the feed.
+
+    Members without a column of their own are listed in ``other_fields`` and kept in ``other``, a JSON object.
+    A file that does not parse gives one row without a ``pos``.
+    """
+    return _stamped(files, keep, FEED_FIELDS, others=True, unreadable=True).select(
+        *keep, "pos", "icao", "timestamp", "id", *FEED_FIELDS, "other_fields", "other", "now", utc_day(F.col("timestamp")).alias("day")
     )
 
 
+def normalize_snapshots(files: DataFrame, keep=("path", "landed_at")) -> DataFrame:
+    """The part of silver reports that positions are made of, with ``alt_baro`` as written."""
+    fields = {"seen": "double", "lat": "double", "lon": "double", "alt_baro": "text"}
+    return _stamped(files, keep, fields).select(*keep, "pos", "icao", "timestamp", "id", "lat", "lon", "alt_baro")
+
+
 def snapshot_positions(files: DataFrame) -> DataFrame:
     """Positions of every element with an address in files that carry ``now``, ranked
     per aircraft by (timestamp, path, pos)."""
-    elements = explode_elements(parse_documents(decode_contents(files, keep=("path",))))
-    rows = elements.filter(F.col("now").isNotNull() & F.col("a.hex").isNotNull()).select(
-        F.col("a.hex").alias("icao"),
-        F.col("now").alias("timestamp"),
-        F.col("a.lat").alias("lat"),
-        F.col("a.lon").alias("lon"),
-        "path",
-        "pos",
+    reports = read_reports(files, ("path",), {"hex": "text", "lat": "double", "lon": "double"})
+    rows = reports.filter(F.col("now").isNotNull() & F.col("hex").isNotNull()).select(
+        F.col("hex").alias("icao"), F.col("now").alias("timestamp"), "lat", "lon", "path", "pos"
     )
     order = [F.asc_nulls_last("timestamp"), F.asc("path"), F.asc("pos")]
     return rank_within(rows, "icao", order).select("icao", "timestamp", "lat", "lon", "path", "pos", "rank")
@@ -98,12 +66,11 @@ def snapshot_positions(files: DataFrame) -> DataFrame:
 
 def snapshot_field_coverage(files: DataFrame) -> DataFrame:
     """Per day and member name: how many object elements carry it, and their share."""
-    elements = explode_elements(parse_documents(decode_contents(files, keep=("path",))))
-    objects = elements.select(
-        folder_day(F.col("path")).alias("day"), F.json_object_keys("element").alias("keys")
-    ).filter(F.col("keys").isNotNull())
+    objects = read_reports(files, ("path",), {}, others=True).filter(F.col("other").isNotNull()).select(
+        folder_day(F.col("path")).alias("day"), "other_fields"
+    )
     totals = objects.groupBy("day").agg(F.count(F.lit(1)).alias("elements"))
-    present = objects.select("day", F.explode(F.array_distinct("keys")).alias("field")).groupBy(
+    present = objects.select("day", F.explode("other_fields").alias("field")).groupBy(
         "day", "field"
     ).agg(F.count(F.lit(1)).alias("present"))
     return present.join(totals, "day").select(

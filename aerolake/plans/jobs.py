@@ -27,13 +27,17 @@ from aerolake.operators import traffic as tf
 from aerolake.operators.fuel import clean_fuel_rates as _clean_fuel_rates
 from aerolake.operators.fuel import latest_fuel_rates
 from aerolake.plans import pipelines as pl
+from aerolake.plans.history_load import load_backlog
 from aerolake.runtime import ensure_checkpoint_dir, new_run_dir
 from aerolake.sinks import tables as st
 from aerolake.sinks.csv import read_csv_table, write_csv_table
 from aerolake.sources import tables as tb
 from aerolake.sources.fuel import read_fuel_rates as _read_fuel_rates
 from aerolake.sources.listing import listing_links as _listing_links
+from aerolake.sources.landing import land_from_table
 from aerolake.sources.registry import read_registry as _read_registry
+from aerolake.sources.registry import skipped_line_counts
+from aerolake.sources.snapshots import FEED_FIELDS
 
 # ---------------------------------------------------------------------------
 # Shared derived tables.
@@ -277,8 +281,17 @@ def union_observation_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Typed fields of every registry line that is one JSON object."""
-    return _read_registry(tb.registry_lines(spark, root))
+    """Typed fields of every registry line that is one JSON object; skipped lines are counted per load in a report."""
+    lines = tb.registry_lines(spark, root)
+    skipped_line_counts(lines).write.parquet(st.layer_path(new_run_dir(spark, "read_registry"), "reports", "skipped_lines"))
+    return _read_registry(lines)
+
+
+def registry_periods(spark: SparkSession, root: str) -> DataFrame:
+    """The registry's whole history as dated periods, so that a day's flights find the owner of that day."""
+    path = st.layer_path(new_run_dir(spark, "registry_periods"), "served", "registry_periods")
+    pl.registry_periods_load(spark, tb.registry_lines(spark, root), path)
+    return spark.read.parquet(path)
 
 
 def clean_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -306,7 +319,7 @@ def registry_load(spark: SparkSession, root: str) -> DataFrame:
 
 def read_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
     """One row per member of each fuel-rate document, in document order."""
-    return _read_fuel_rates(tb.fuel_docs(spark, root)).drop("entry")
+    return _read_fuel_rates(tb.fuel_docs(spark, root)).select("load_day", "entry_pos", "aircraft_type", "is_object", "galph_text")
 
 
 def clean_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -381,8 +394,11 @@ def positions_on_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Parse status and header of every landed snapshot file."""
-    return sn.read_snapshots(tb.snapshot_files(spark, root))
+    """Parse status and header of every landed snapshot file; files that do not parse are also listed in quarantine."""
+    headers = st.stage(sn.read_snapshots(tb.snapshot_files(spark, root)), "snapshot-headers")
+    bad = headers.filter(F.col("status") == "bad").select("path")
+    bad.write.parquet(st.layer_path(new_run_dir(spark, "read_snapshots"), "quarantine", "snapshot_files"))
+    return headers
 
 
 def explode_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -466,6 +482,41 @@ def history_ingest(spark: SparkSession, root: str) -> DataFrame:
     return pl.read_positions(spark, path)
 
 
+def silver_all_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched files as silver reports with every field of the feed, written by day; reports without an id are
+    quarantined, and files that do not parse listed. Returns all reports as written."""
+    out = new_run_dir(spark, "silver_all_fields")
+    fetched = tb.archive_files(spark, root).filter((F.col("status") == 200) & F.col("content").isNotNull())
+    files = fetched.select(F.col("url").alias("path"), F.lit(None).cast("timestamp").alias("landed_at"), "content")
+    reports = st.stage(sn.feed_reports(files), "reports")
+    pl.write_silver_batch(reports, out, "readsb-hist")
+    written = [st.read_or_empty(spark, st.layer_path(out, layer, "readsb-hist"), reports) for layer in ("silver", "quarantine")]
+    columns = [F.col("path").alias("url"), "pos", "icao", "timestamp", "id", *FEED_FIELDS, "other_fields"]
+    return written[0].select(*columns).unionByName(written[1].select(*columns))
+
+
+def scheduled_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """One whole history load, from the archive's listing to the served positions, which are returned."""
+    out = new_run_dir(spark, "scheduled_history_load")
+    path = _staged_positions(spark, root, out)
+    archive = tb.archive_files(spark, root)
+    load_backlog(
+        spark, tb.listing_pages(spark, root), tb.snapshot_files(spark, root), lambda manifest: land_from_table(manifest, archive), out, path
+    )
+    return pl.read_positions(spark, path)
+
+
+def emissions_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Hours and CO2 before and after a load, for the aircraft-days that the landed files touch."""
+    out = new_run_dir(spark, "emissions_restatement")
+    path = _staged_positions(spark, root, out)
+    types, rates = tb.served_aircraft(spark, root), _fuel_rates(spark, root)
+    gold = st.layer_path(out, "gold", "emissions")
+    hours = em.hours_flown(tb.served_positions(spark, root))
+    st.write_layer(em.with_co2(hours, types, rates), gold)
+    return pl.restate_emissions(spark, tb.snapshot_files(spark, root), out, path, types, rates, gold)
+
+
 def gold_daily_load(spark: SparkSession, root: str) -> DataFrame:
     """The first 100 files per day into gold aircraft and counts, upserted into served tables."""
     out = new_run_dir(spark, "gold_daily_load")

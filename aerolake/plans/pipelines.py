@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import decimal_text_to_double, folder_day, nan_to_null, utc_day
 from aerolake.functions.json_text import is_json_object
+from aerolake.operators.emissions import restated_emissions
 from aerolake.operators.files import first_files
 from aerolake.operators.fuel import clean_fuel_rates
 from aerolake.operators.observations import emergency_flag
-from aerolake.operators.registry import REGISTRY_COLUMNS, clean_registry
-from aerolake.operators.snapshots import normalize_snapshots
-from aerolake.sinks.tables import fingerprint, layer_path, replace_partition, stage, table_exists, upsert, write_layer
+from aerolake.operators.registry import REGISTRY_COLUMNS, clean_registry, registry_periods
+from aerolake.operators.snapshots import feed_reports
+from aerolake.sinks.tables import (
+    fingerprint, latest_per_key, layer_path, read_layer, replace_partition, rows_not_in, stage, table_exists, upsert, write_layer,
+)
 from aerolake.sources.fuel import read_fuel_rates
 from aerolake.sources.registry import read_registry, skipped_line_counts
-from aerolake.sources.snapshots import decode_contents, explode_elements, parse_documents
+from aerolake.sources.snapshots import read_headers, read_reports
 
 POSITION_COLUMNS = ["id", "icao", "timestamp", "lat", "lon", "altitude_baro", "ground_speed"]
 
@@ -28,31 +31,40 @@ def write_silver(df: DataFrame, root: str, dataset: str, day_col: str = "day") -
     """Silver rows by day, each day replaced whole; rows without a day are quarantined."""
     rows = stage(df, dataset)
     write_layer(rows.filter(F.col(day_col).isNotNull()), layer_path(root, "silver", dataset), day_col)
-    quarantine(rows.filter(F.col(day_col).isNull()).drop(day_col), root, dataset)
+    undated = rows.filter(F.col(day_col).isNull()).drop(day_col)
+    set_aside(undated, layer_path(root, "quarantine", dataset), tuple(undated.columns))
 
 
-def quarantine(rows: DataFrame, root: str, dataset: str) -> None:
-    """Keep unusable rows in a folder named for their values, so that a rerun adds nothing."""
-    batch = fingerprint(rows, *rows.columns)
+def set_aside(rows: DataFrame, path: str, keys: tuple[str, ...]) -> None:
+    """Add rows to a list of unusable ones, except those whose keys it holds already."""
+    if table_exists(rows.sparkSession, path):
+        rows = rows_not_in(rows, rows.sparkSession.read.parquet(path), keys)
+    batch = fingerprint(rows, *keys)
     if batch:
-        write_layer(rows.withColumn("batch", F.lit(batch)), layer_path(root, "quarantine", dataset), "batch")
+        write_layer(rows.withColumn("batch", F.lit(batch)), path, "batch")
 
 
 def write_silver_batch(rows: DataFrame, root: str, dataset: str) -> None:
-    """Add the reports of some landed files to silver, under ``day=…/batch=…``.
+    """Add the reports of some files, as ``feed_reports`` gives them, to silver under ``day=…/batch=…``.
 
     The batch is named for its reports: a rerun replaces its own folders and no others.
-    Files that another batch has brought already are left out.
+    Files that another batch has brought already are left out; their reports can only be in
+    the days that this batch touches, so no other day is read. Reports without an id go to
+    ``quarantine``, and files that do not parse are listed in ``rejected``.
     """
-    batch = fingerprint(rows, "path", "landed_at", "pos")
+    keys = ("path", "landed_at", "pos")
+    set_aside(rows.filter(F.col("pos").isNull()).select("path", "landed_at"), layer_path(root, "rejected", dataset), keys[:2])
+    reports = rows.filter(F.col("pos").isNotNull())
+    set_aside(reports.filter(F.col("id").isNull()), layer_path(root, "quarantine", dataset), keys)
+    dated = reports.filter(F.col("id").isNotNull())
+    batch = fingerprint(dated, *keys)
     path = layer_path(root, "silver", dataset)
-    dated = rows.filter(F.col("day").isNotNull())
     if batch and table_exists(rows.sparkSession, path):
-        others = rows.sparkSession.read.parquet(path).filter(F.col("batch") != batch)
-        dated = dated.join(others.select("path", "landed_at").distinct(), ["path", "landed_at"], "left_anti")
+        days = [r["day"] for r in dated.select("day").distinct().collect()]
+        others = read_layer(rows.sparkSession, root, "silver", dataset, days).filter(F.col("batch") != batch)
+        dated = rows_not_in(dated, others.select(*keys[:2]).distinct(), keys[:2])
     if batch:
         write_layer(dated.withColumn("batch", F.lit(batch)), path, ("day", "batch"), sort_by=("icao", "timestamp"))
-    quarantine(rows.filter(F.col("day").isNull()).drop("day"), root, dataset)
 
 
 # ---------------------------------------------------------------------------
@@ -66,22 +78,23 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
     Files that are not one JSON object are listed in ``<root>/rejected/prepare``.
     Returns the statistics table as written.
     """
-    parsed = parse_documents(decode_contents(files, keep=("path",)))
-    parsed.select("path", "status").filter(F.col("status") != "object").write.mode("overwrite").parquet(
+    read_headers(files).select("path", "status").filter(F.col("status") != "object").write.mode("overwrite").parquet(
         layer_path(root, "rejected", "prepare")
     )
-    elements = explode_elements(parsed.filter(F.col("status") == "object"))
-    reports = stage(elements.filter(F.col("a.hex").isNotNull()).select(
+    fields = {
+        "hex": "text", "r": "text", "t": "text", "lat": "double", "lon": "double", "alt_baro": "text", "gs": "double", "emergency": "text",
+    }
+    reports = stage(read_reports(files, ("path",), fields).filter(F.col("hex").isNotNull()).select(
         folder_day(F.col("path")).alias("day"),
-        F.col("a.hex").alias("icao"),
-        F.col("a.r").alias("registration"),
-        F.col("a.t").alias("type"),
+        F.col("hex").alias("icao"),
+        F.col("r").alias("registration"),
+        F.col("t").alias("type"),
         F.col("now").alias("timestamp"),
-        F.col("a.lat").alias("lat"),
-        F.col("a.lon").alias("lon"),
-        F.col("a.alt_baro").alias("alt_baro"),
-        F.col("a.gs").alias("gs"),
-        F.col("a.emergency").alias("emergency"),
+        "lat",
+        "lon",
+        "alt_baro",
+        "gs",
+        "emergency",
     ), "reports")
     aircraft = reports.select("day", "icao", "registration", "type").distinct()
     write_layer(aircraft, layer_path(root, "prepared", "aircraft"), sort_by=("icao",))
@@ -97,7 +110,7 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
     for row in landed.join(reports, "day", "left_anti").collect():  # one row per emptied day
         for name, table in (("aircraft", aircraft), ("positions", positions), ("statistics", stats)):
             replace_partition(table, layer_path(root, "prepared", name), row["day"])
-    return spark.read.parquet(layer_path(root, "prepared", "statistics")).select(
+    return spark.read.schema(stats.schema).parquet(layer_path(root, "prepared", "statistics")).select(
         "day", "icao", "max_altitude_baro", "max_ground_speed", "had_emergency"
     )
 
@@ -107,23 +120,32 @@ def prepare_day_tables(spark: SparkSession, files: DataFrame, root: str) -> Data
 
 
 def history_positions(silver: DataFrame) -> DataFrame:
-    """Position updates from silver reports, with the order that decides repeated ids."""
+    """Position updates from silver reports, with the order that decides repeated ids.
+
+    The feed does not fill altitude and speed: served rows keep theirs, new ones have none."""
+    unfilled = [F.lit(None).cast("double").alias(c) for c in ("altitude_baro", "ground_speed")]
     return silver.filter(F.col("id").isNotNull()).select(
-        "id", "icao", "timestamp", "lat", "lon", "landed_at", "path", "pos", utc_day(F.col("timestamp")).alias("day")
+        "id", "icao", "timestamp", "lat", "lon", *unfilled, "landed_at", "path", "pos", utc_day(F.col("timestamp")).alias("day")
     )
 
 
-POSITION_ORDER = ["landed_at", "path", "pos"]
+POSITION_ORDER = ("landed_at", "path", "pos")
 
 
-def history_ingest(spark: SparkSession, files: DataFrame, root: str, positions_path: str) -> None:
+def history_ingest(
+    spark: SparkSession, files: DataFrame, root: str, positions_path: str, order_by: tuple[str, ...] = POSITION_ORDER
+) -> None:
     """Landed files -> silver by day -> upsert into the positions table by id.
 
-    Files are decoded once; silver gains them beside those of earlier runs. Among reports sharing an id the latest (landed_at, path, pos) wins; that order is
-    stored with each position, so later runs and batches compare against it.
+    Files are decoded once; silver gains them, with every field, beside those of earlier runs.
+    Among reports sharing an id the last by ``order_by`` wins; that order is stored with each
+    position, so later runs and batches compare against it.
     """
-    reports = normalize_snapshots(files, keep=("path", "landed_at")).withColumn("day", utc_day(F.col("timestamp")))
-    reports = stage(reports, "reports")
+    load_reports(spark, stage(feed_reports(files), "reports"), root, positions_path, order_by)
+
+
+def load_reports(spark: SparkSession, reports: DataFrame, root: str, positions_path: str, order_by: tuple[str, ...] = POSITION_ORDER) -> None:
+    """Reports of landed files, as ``feed_reports`` gives them, into silver and the positions table."""
     write_silver_batch(reports, root, "positions")
     upsert(
         spark,
@@ -131,11 +153,32 @@ def history_ingest(spark: SparkSession, files: DataFrame, root: str, positions_p
         history_positions(reports),
         keys=["id"],
         update_cols=["icao", "timestamp", "lat", "lon"],
-        order_by=POSITION_ORDER,
+        order_by=list(order_by),
         partition_col="day",
     )
 
 
+def restate_emissions(
+    spark: SparkSession, files: DataFrame, root: str, positions_path: str, types: DataFrame, rates: DataFrame, gold_path: str
+) -> DataFrame:
+    """Load landed files, and restate hours and CO2 of the aircraft-days that they touch.
+
+    The new figures are merged into the gold table by (icao, day); its other rows stay as they are.
+    Returns the figures before and after. Loading the same files again gives no rows.
+    """
+    reports = stage(feed_reports(files), "reports")
+    updates = latest_per_key(history_positions(reports), ["id", "day"], list(POSITION_ORDER))
+    days = [r["day"] for r in updates.select("day").distinct().collect()]
+    served = spark.read.parquet(positions_path).filter(F.col("day").isin(days))
+    figures = stage(restated_emissions(served.drop("day"), updates.drop("day"), types, rates), "restated")
+    load_reports(spark, reports, root, positions_path)
+    after = figures.select(
+        "icao", "day", F.col("positions_after").alias("positions"), F.col("hours_after").alias("hours_flown"), F.col("co2_after").alias("co2")
+    )
+    upsert(spark, gold_path, after, keys=["icao", "day"], update_cols=["positions", "hours_flown", "co2"], partition_col="day")
+    return figures
+
+
 def publish_positions(served: DataFrame, positions_path: str) -> None:
     """Lay out a served positions table as a day-partitioned Parquet table with the
     columns the history load keeps (position order unknown: NULL)."""
@@ -180,16 +223,15 @@ def gold_daily_load(
         )
         batch = batch.join(done, "day", "left_anti")
     chosen = files.join(batch, "path", "inner")
-    parsed = parse_documents(decode_contents(chosen, keep=("path", "day")))
-    elements = explode_elements(parsed)
-    reports = elements.filter(F.col("a.hex").isNotNull()).select(
+    elements = read_reports(chosen, ("path", "day"), {"hex": "text", "r": "text", "t": "text"})
+    reports = elements.filter(F.col("hex").isNotNull()).select(
         "day",
         "path",
         "pos",
-        F.col("a.hex").alias("icao"),
+        F.col("hex").alias("icao"),
         F.coalesce(F.col("now"), F.lit(0.0)).alias("timestamp"),
-        F.col("a.r").alias("r"),
-        F.col("a.t").alias("t"),
+        "r",
+        "t",
     )
     write_silver(reports, root, "readsb-hist")
     silver = spark.read.parquet(layer_path(root, "silver", "readsb-hist")).join(batch.select("day").distinct(), "day", "left_semi")
@@ -242,6 +284,18 @@ def registry_load(spark: SparkSession, lines: DataFrame, root: str, registry_pat
     return skipped
 
 
+def registry_periods_load(spark: SparkSession, lines: DataFrame, periods_path: str) -> None:
+    """Carry the registry's dated periods on with the loads in ``lines``, whole icaos at a time."""
+    clean = stage(clean_registry(read_registry(lines)), "registry")
+    if not table_exists(spark, periods_path):
+        registry_periods(clean).write.parquet(periods_path)
+        return
+    known = spark.read.parquet(periods_path)
+    named = clean.select("icao").distinct()
+    merged = registry_periods(clean, known.join(named, "icao", "left_semi")).unionByName(known.join(named, "icao", "left_anti"))
+    stage(merged, "registry-periods").write.mode("overwrite").parquet(periods_path)
+
+
 class NotAJsonObject(ValueError):
     """A fuel-rate document that is not one JSON object."""
 

@@ -204,6 +204,12 @@ def upsert(
         remove_own_folder(spark, staged)
 
 
+def rows_not_in(rows: DataFrame, known: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+    """``rows`` whose keys ``known`` lacks; two NULLs are equal."""
+    same = [F.col(f"n.{k}").eqNullSafe(F.col(f"k.{k}")) for k in keys]
+    return rows.alias("n").join(known.select(*keys).alias("k"), same, "left_anti")
+
+
 def insert_missing(existing: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
     """``existing`` plus candidate rows whose key it lacks (insert, do nothing on conflict)."""
     new = candidates.dropDuplicates(keys).join(existing.select(*keys), keys, "left_anti")

@@ -44,3 +44,8 @@ def served_aircraft(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lookup_requests")
+
+
+def archive_files(spark: SparkSession, root: str) -> DataFrame:
+    """What the archive's server answers for a snapshot URL."""
+    return read_table(spark, root, "archive_files")

@@ -15,6 +15,15 @@ def table(root: str, name: str) -> list[dict]:
     return pq.read_table(f"{root}/{name}.parquet").to_pylist()
 
 
+class Written(float):
+    """A number that remembers how it was written."""
+
+    def __new__(cls, text):
+        self = super().__new__(cls, text)
+        self.text = text
+        return self
+
+
 def decode(content: bytes):
     """(status, document): status 'object', 'array' or 'bad'."""
     raw = content
@@ -24,7 +33,7 @@ def decode(content: bytes):
         except Exception:
             return "bad", None
     try:
-        doc = json.loads(raw.decode("utf-8"))
+        doc = json.loads(raw.decode("utf-8"), parse_int=Written, parse_float=Written)
     except Exception:
         return "bad", None
     if isinstance(doc, dict):
@@ -43,7 +52,7 @@ def text(v):
         return None
     if isinstance(v, str):
         return v
-    return json.dumps(v)
+    return v.text if isinstance(v, Written) else json.dumps(v)
 
 
 def elements(doc_status, doc, bare_arrays=False):

@@ -9,6 +9,10 @@ from __future__ import annotations
 
 import json
 
+from aerolake.runtime import send_with_tasks
+
+send_with_tasks(__name__)
+
 
 class Number(str):
     """A JSON number as written."""

@@ -14,7 +14,9 @@ from pyspark.sql import types as T
 from aerolake.functions import utc_day
 from aerolake.operators import aircraft as ac
 from aerolake.operators.category_model import categorize, fit_category_model, profile_features
+from aerolake.operators import airframes as af
 from aerolake.operators import emissions as em
+from aerolake.operators import encounters as en
 from aerolake.operators import files as fl
 from aerolake.operators import maps as mp
 from aerolake.operators import observations as ob
@@ -26,6 +28,7 @@ from aerolake.operators import tracks as tr
 from aerolake.operators import traffic as tf
 from aerolake.operators.fuel import clean_fuel_rates as _clean_fuel_rates
 from aerolake.operators.fuel import latest_fuel_rates
+from aerolake.operators.fuel_model import complete_emissions, fit_fuel_model, known_rates
 from aerolake.plans import pipelines as pl
 from aerolake.plans.history_load import load_backlog
 from aerolake.runtime import ensure_checkpoint_dir, new_run_dir
@@ -39,6 +42,9 @@ from aerolake.sources.registry import read_registry as _read_registry
 from aerolake.sources.registry import skipped_line_counts
 from aerolake.sources.snapshots import FEED_FIELDS
 
+# US gallons per hour assumed when no aircraft at all has a known rate.
+DEFAULT_FUEL_RATE = 800.0
+
 # ---------------------------------------------------------------------------
 # Shared derived tables.
 
@@ -113,6 +119,11 @@ def unregistered_seen_aircraft(spark: SparkSession, root: str) -> DataFrame:
     return ac.unregistered_seen_aircraft(_obs(spark, root), _clean_registry(spark, root).select("icao"))
 
 
+def airframe_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every address with the group of addresses that share its registrations, directly or through others."""
+    return af.airframe_groups(_obs(spark, root), _clean_registry(spark, root))
+
+
 def aircraft_fuel_rates(spark: SparkSession, root: str) -> DataFrame:
     """Each served aircraft with its type's latest fuel rate and whether it is usable."""
     return ac.aircraft_fuel_rates(tb.served_aircraft(spark, root), _fuel_rates(spark, root))
@@ -139,6 +150,21 @@ def daily_emissions_report(spark: SparkSession, root: str) -> DataFrame:
     return em.daily_emissions_report(_obs(spark, root), _registry_state(spark, root), _fuel_rates(spark, root))
 
 
+def complete_fleet_emissions(spark: SparkSession, root: str) -> DataFrame:
+    """The daily emissions report with CO2 for all aircraft: where the type or its fuel rate is unknown, the rate
+    is learned from flight profiles. The model and its held-out error are saved under the work folder."""
+    out = new_run_dir(spark, "complete_fleet_emissions")
+    known = known_rates(_registry_state(spark, root), _fuel_rates(spark, root)).withColumnRenamed("icao", "hex")
+    profiles = st.stage(profile_features(_obs(spark, root)).join(known, "hex", "left"), "flight-profiles")
+    fitted = fit_fuel_model(profiles, default_rate=DEFAULT_FUEL_RATE)
+    if fitted.model is not None:
+        fitted.model.write().save(f"{out}/model")
+    spark.createDataFrame(
+        [(fitted.error, fitted.median_error, fitted.held_out)], "error double, median_error double, held_out long"
+    ).write.parquet(f"{out}/quality")
+    return complete_emissions(daily_emissions_report(spark, root), profiles, fitted)
+
+
 def top_emitters_by_day(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest CO2 aircraft of each UTC day."""
     return em.top_emitters_by_day(daily_emissions_report(spark, root))
@@ -193,6 +219,11 @@ def approx_busiest_cells(spark: SparkSession, root: str) -> DataFrame:
     return tf.busiest_cells(_obs(spark, root))
 
 
+def close_encounters(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of airborne aircraft within ten nautical miles, with their nearest approach of each day."""
+    return en.close_encounters(_obs(spark, root))
+
+
 def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     """Flights per address, split at pauses longer than thirty minutes."""
     return tr.flight_segments(_obs(spark, root))

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
+def send_with_tasks(module: str) -> None:
+    """Let tasks carry the code of a module, so that executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for staged tables and lineage cuts.
 

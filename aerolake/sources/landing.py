@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from aerolake.runtime import send_with_tasks
+
+send_with_tasks(__name__)
+
 LANDED_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),

@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from aerolake.functions import typed_json as tj
+from aerolake.functions.typed_json import (
+    Number, as_double, as_long, as_string, as_string_or_number, as_strings, as_text, parse, storable, written,
+)
+from aerolake.runtime import send_with_tasks
+
+send_with_tasks(__name__)
 
 GZIP_MAGIC = b"\x1f\x8b"
 
@@ -41,12 +46,12 @@ def _position(value) -> dict | None:
 
 
 _KINDS: dict[str, tuple[str, Callable]] = {
-    "text": ("string", tj.as_text),
-    "string": ("string", tj.as_string),
-    "string or number": ("string", tj.as_string_or_number),
-    "double": ("double", tj.as_double),
-    "bigint": ("bigint", tj.as_long),
-    "strings": ("array<string>", tj.as_strings),
+    "text": ("string", as_text),
+    "string": ("string", as_string),
+    "string or number": ("string", as_string_or_number),
+    "double": ("double", as_double),
+    "bigint": ("bigint", as_long),
+    "strings": ("array<string>", as_strings),
     "position": (f"struct<{','.join(f'{name}:{kind}' for name, kind in _POSITION.items())}>", _position),
 }
 
@@ -55,7 +60,7 @@ def load_document(content: bytes | None) -> tuple[str, object]:
     """('object', dict), ('array', list) or ('bad', None) for the bytes of one file."""
     try:
         raw = gzip.decompress(content) if content[:2] == GZIP_MAGIC else content
-        document = tj.parse(raw.decode("utf-8"))
+        document = parse(raw.decode("utf-8"))
     except (OSError, EOFError, TypeError, ValueError, zlib.error):
         return "bad", None
     if isinstance(document, dict):
@@ -81,7 +86,7 @@ def read_headers(files: DataFrame, keep: tuple[str, ...] = ("path",)) -> DataFra
                 status, document = load_document(content.as_py())
                 header = document if status == "object" else {}
                 size = None if status == "bad" else len(_aircraft(status, document, bare_arrays=True))
-                rows.append((status, tj.as_double(header.get("now")), tj.as_long(header.get("messages")), size))
+                rows.append((status, as_double(header.get("now")), as_long(header.get("messages")), size))
             columns = zip(*rows) if rows else [[]] * 4
             found = [pa.array(c, arrow.field(len(keep) + i).type) for i, c in enumerate(columns)]
             yield pa.RecordBatch.from_arrays([*(batch.column(c).cast(arrow.field(c).type) for c in keep), *found], schema=arrow)
@@ -124,8 +129,8 @@ def read_reports(
         columns += [pa.array([read(e.get(name)) for e in known], arrow.field(name).type) for name, read in readers]
         if others:
             rest = [{k: v for k, v in e.items() if k not in fields} for e in known]
-            names = [sorted(map(tj.storable, members), key=str.encode) for members in rest]
-            texts = [tj.storable(tj.written(members)) if isinstance(e, dict) else None for e, members in zip(elements, rest)]
+            names = [sorted(map(storable, members), key=str.encode) for members in rest]
+            texts = [storable(written(members)) if isinstance(e, dict) else None for e, members in zip(elements, rest)]
             columns += [pa.array(names, arrow.field("other_fields").type), pa.array(texts, pa.string())]
         return pa.RecordBatch.from_arrays(columns, schema=arrow)
 
@@ -134,8 +139,8 @@ def read_reports(
             for row, content in enumerate(batch.column("content")):
                 status, document = load_document(content.as_py())
                 elements = _aircraft(status, document, bare_arrays)
-                now = tj.as_double(document.get("now")) if status == "object" else None
-                timed = any(isinstance(e, dict) and isinstance(e.get("timestamp"), tj.Number) for e in elements)
+                now = as_double(document.get("now")) if status == "object" else None
+                timed = any(isinstance(e, dict) and isinstance(e.get("timestamp"), Number) for e in elements)
                 if unreadable and status == "bad":
                     yield portion(batch, row, None, [None], None, False)
                 for first in range(0, len(elements), size):

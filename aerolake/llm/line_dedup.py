@@ -110,7 +110,7 @@ def drop_shared_lines(
         "n_dropped": F.coalesce(F.size("x.drops"), F.lit(0)).cast("long"),
     }
     return docs.alias("d").join(
-        staged(drops, "line-drops").alias("x"),
+        staged(drops, "line-drops").alias("x").hint("merge"),
         F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")) & (text_key(F.col("d.text")) == F.col("x.text_key")),
         "left",
     ).select(

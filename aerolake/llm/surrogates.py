@@ -220,7 +220,7 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.when(F.col("s.swaps").isNull(), F.col("d.text")).otherwise(let(F.split("d.text", ANY, -1), rebuilt))
     columns = [c for c in docs.columns if c != "n_replaced"]
     return docs.alias("d").join(
-        staged(swaps, "swaps").alias("s"),
+        staged(swaps, "swaps").alias("s").hint("merge"),
         F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (text_key(F.col("d.text")) == F.col("s.text_key")),
         "left",
     ).select(

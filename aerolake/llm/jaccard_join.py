@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.components import components
-from aerolake.llm.text import staged, text_key
+from aerolake.llm.text import discard, staged, text_key
 from aerolake.llm.token_blocks import REQUESTS, Block, answered, ask, key_totals, part_count, per_block, table, token_blocks
 
 SEEDS = 3
@@ -231,15 +231,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     linked with nothing. Repeated rows are documents of their own; rows without a
     ``doc_id`` take part and name no component.
     """
-    sets = _sets(token_blocks(docs), width, percent)
+    blocks = token_blocks(docs)
+    full = _sets(blocks, width, percent)
+    discard(blocks)
+    sets = staged(full.drop("tokens"), "set-sizes")
     likely = sets.filter("print is not null")
     nodes = staged(
-        likely.groupBy("print").agg(
+        full.filter("print is not null").groupBy("print").agg(
             F.min("place").alias("node"), F.first("n_shingles").alias("n"), F.first("tokens").alias("tokens")
         ),
         "distinct-sets",
     )
+    discard(full)
+    prints = staged(nodes.select("print", "node"), "set-prints")
     alike = _described(nodes, percent)
+    discard(nodes)
     links, leaders = [], alike
     for seed in range(SEEDS):
         links.append(staged(_leaders(leaders, seed, percent), "group-links"))
@@ -248,7 +254,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     outer = staged(_across(alike, components(inner), percent), "group-links")
     roots = components(inner.union(outer))
     grouped = (
-        likely.select("place", "doc_id", "print").join(nodes.select("print", "node"), "print")
+        likely.select("place", "doc_id", "print").join(prints, "print")
         .join(roots, "node", "left").select("place", "doc_id", F.coalesce("root", "node").alias("root"))
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("first")

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.runtime import new_run_dir
+from aerolake.sinks.tables import remove_own_folder
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,6 +40,10 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+#: Folders of staged tables that this process has written and not deleted.
+_folders: list[str] = []
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write a frame to the cluster's shared work folder and read it back.
 
@@ -51,7 +56,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.staged_at = path
+    _folders.append(path)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a staged table. Frames built on it can't be read afterwards, so what they are for must be written."""
+    _folders.remove(table.staged_at)
+    remove_own_folder(table.sparkSession, table.staged_at)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Delete every staged table of this process, once all results that rest on them are written."""
+    while _folders:
+        remove_own_folder(spark, _folders.pop())
 
 
 def running_sum(steps: Column, chunk: int = 256) -> Column:

@@ -144,9 +144,9 @@ def airborne_hours(obs: DataFrame) -> DataFrame:
         instant.alias("instant"),
         (F.col("alt_baro").isNotNull() & (F.col("alt_baro") != "ground")).alias("up"),
     ).filter(F.col("instant").isNotNull())
-    counted = timed.groupBy("icao", utc_day(F.col("instant")).alias("day")).agg(
-        F.count_distinct("instant").alias("_all"),
-        F.count_distinct(F.when(F.col("up"), F.col("instant"))).alias("_up"),
+    instants = timed.groupBy("icao", "instant").agg(F.max("up").alias("up"))
+    counted = instants.groupBy("icao", utc_day(F.col("instant")).alias("day")).agg(
+        F.count(F.lit(1)).alias("_all"), F.count(F.when(F.col("up"), 1)).alias("_up")
     )
     return counted.select(
         "icao",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import (
@@ -23,18 +23,17 @@ def resolved_timestamp(obs: DataFrame, file_col: str = "source_file") -> DataFra
     """Adds ``timestamp_resolved`` as the history load resolves it.
 
     The report's own ``timestamp``; else ``now`` if non-null and non-zero; else ``seen``
-    when no report of the same file has a timestamp; else NULL. The per-file flag is a
-    window over one snapshot file, which is bounded by the aircraft in one snapshot.
+    when no report of the same file has a timestamp; else NULL. Only the few reports without
+    either time meet the list of files that have timestamps; all others are never shuffled.
     """
-    joined = obs.withColumn(
-        "_file_has_ts", F.max(F.col("timestamp").isNotNull()).over(Window.partitionBy(file_col))
-    )
-    resolved = F.coalesce(
-        F.col("timestamp"),
-        F.when(F.col("now") != 0, F.col("now")),
-        F.when(~F.col("_file_has_ts"), F.col("seen")),
-    )
-    return joined.withColumn("timestamp_resolved", resolved).drop("_file_has_ts")
+    instant = report_instant(F.col("timestamp"), F.col("now"))
+    timed = obs.filter(instant.isNotNull()).withColumn("timestamp_resolved", instant)
+    untimed = obs.filter(instant.isNull())
+    files = untimed.select(file_col).distinct()
+    with_times = obs.filter(F.col("timestamp").isNotNull()).select(file_col).join(files, file_col, "left_semi").distinct()
+    marked = untimed.join(with_times.withColumn("_file_has_ts", F.lit(True)), file_col, "left")
+    seen = marked.withColumn("timestamp_resolved", F.when(F.col("_file_has_ts").isNull(), F.col("seen"))).drop("_file_has_ts")
+    return timed.unionByName(seen)
 
 
 def silver_observations(obs: DataFrame) -> DataFrame:

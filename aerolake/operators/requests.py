@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import parse_day_text, utc_day
+from aerolake.operators.aircraft import aircraft_statistics
 from aerolake.operators.emissions import aircraft_day_co2
 from aerolake.operators.paging import global_rank, page_requests
 
@@ -41,7 +42,7 @@ def valid_requests(requests: DataFrame, endpoint: str) -> DataFrame:
 
 def _list_pages(requests: DataFrame, listing: DataFrame, order: list, columns: list) -> DataFrame:
     ranked = global_rank(listing, order)
-    size = listing.agg(F.count(F.lit(1))).scalar()
+    size = ranked.agg(F.coalesce(F.max("rank"), F.lit(0))).scalar()
     wanted = page_requests(requests.select("request_id", "num_results", "page"), size)
     return wanted.join(ranked, "rank").select("request_id", "rank", *columns)
 
@@ -85,9 +86,10 @@ def aircraft_positions_pages(requests: DataFrame, positions: DataFrame) -> DataF
     )
 
 
-def aircraft_statistics_lookup(requests: DataFrame, stats: DataFrame) -> DataFrame:
-    """One answer per statistics request; unknown aircraft get 0, 0, false."""
+def aircraft_statistics_lookup(requests: DataFrame, obs: DataFrame) -> DataFrame:
+    """One answer per statistics request; unknown aircraft get 0, 0, false. Only reports of requested aircraft are aggregated."""
     wanted = valid_requests(requests, "statistics").select("request_id", "icao")
+    stats = aircraft_statistics(obs.join(wanted.select(F.col("icao").alias("hex")).distinct(), "hex", "left_semi"))
     joined = wanted.join(stats.withColumn("_known", F.lit(True)), "icao", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.select(

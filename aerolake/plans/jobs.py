@@ -7,6 +7,9 @@ folder and return what they wrote, read back).
 
 from __future__ import annotations
 
+import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,17 +18,22 @@ from aerolake.functions import utc_day
 from aerolake.operators import aircraft as ac
 from aerolake.operators.category_model import categorize, fit_category_model, profile_features
 from aerolake.operators import airframes as af
+from aerolake.operators import area as ar
 from aerolake.operators import emissions as em
 from aerolake.operators import encounters as en
 from aerolake.operators import files as fl
 from aerolake.operators import maps as mp
 from aerolake.operators import observations as ob
+from aerolake.operators import privacy as pr
 from aerolake.operators import quality as qu
+from aerolake.operators import reconciliation as rc
 from aerolake.operators import registry as rg
 from aerolake.operators import requests as rq
+from aerolake.operators import simplify as sl
 from aerolake.operators import snapshots as sn
 from aerolake.operators import tracks as tr
 from aerolake.operators import traffic as tf
+from aerolake.operators import turnover as to
 from aerolake.operators.fuel import clean_fuel_rates as _clean_fuel_rates
 from aerolake.operators.fuel import latest_fuel_rates
 from aerolake.operators.fuel_model import complete_emissions, fit_fuel_model, known_rates
@@ -114,6 +122,13 @@ def seen_aircraft(spark: SparkSession, root: str) -> DataFrame:
     return ac.seen_aircraft(tb.served_aircraft(spark, root), _obs(spark, root))
 
 
+def fleet_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft that appeared and disappeared from week to week, estimated from stored daily summaries."""
+    path = st.layer_path(new_run_dir(spark, "fleet_turnover"), "gold", "daily_fleet")
+    st.write_layer(to.daily_fleet(_obs(spark, root)), path)
+    return to.fleet_turnover(spark.read.schema("fleet binary, day date").parquet(path))
+
+
 def unregistered_seen_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """Observed addresses that no registry load knows, with their activity."""
     return ac.unregistered_seen_aircraft(_obs(spark, root), _clean_registry(spark, root).select("icao"))
@@ -229,6 +244,11 @@ def flight_segments(spark: SparkSession, root: str) -> DataFrame:
     return tr.flight_segments(_obs(spark, root))
 
 
+def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Every flight's track in few points, no reported position more than 1 km off the line."""
+    return sl.simplified_tracks(_obs(spark, root))
+
+
 def track_distance_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle distance flown per address and UTC day."""
     return tr.track_distance_by_day(_obs(spark, root))
@@ -402,7 +422,7 @@ def aircraft_positions_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def aircraft_statistics_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Statistics for every valid statistics request; unknown aircraft get zeros."""
-    return rq.aircraft_statistics_lookup(tb.lookup_requests(spark, root), ac.aircraft_statistics(_obs(spark, root)))
+    return rq.aircraft_statistics_lookup(tb.lookup_requests(spark, root), _obs(spark, root))
 
 
 def aircraft_co2_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -558,6 +578,41 @@ def gold_daily_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(counts_path).select("icao", "day", "count")
 
 
+AREA_REQUESTS = (
+    ar.AreaRequest("airport", 40.5, 40.8, -74.0, -73.6, datetime.datetime(2023, 11, 3), datetime.datetime(2023, 11, 4)),
+    ar.AreaRequest("region", 45, 55, 0, 20, datetime.datetime(2023, 11, 5, 6), datetime.datetime(2023, 11, 5, 18)),
+    ar.AreaRequest("dateline", 20, 70, 170, -170, datetime.datetime(2023, 11, 1), datetime.datetime(2023, 11, 13)),
+)
+
+
+def positions_in_area(spark: SparkSession, root: str, requests: tuple[ar.AreaRequest, ...] = AREA_REQUESTS) -> DataFrame:
+    """Served positions stored by place and time, and the answers to map requests read from that table."""
+    path = st.layer_path(new_run_dir(spark, "positions_in_area"), "served", "positions_by_place")
+    ar.write_by_place(tb.served_positions(spark, root), path)
+    return reduce(DataFrame.unionByName, [ar.positions_in_area(spark, path, r) for r in requests])
+
+
+def publishable_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Served positions without private aircraft, written as a public table of their own; withheld aircraft
+    are listed with the reason beside the served tables."""
+    out = new_run_dir(spark, "publishable_positions")
+    withheld = pr.withheld_aircraft(tb.registry_lines(spark, root), _obs(spark, root))
+    pl.publish_public_positions(spark, tb.served_positions(spark, root), withheld, out)
+    return spark.read.parquet(st.layer_path(out, "public", "positions")).select(*pl.POSITION_COLUMNS)
+
+
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Files and positions of each day from the archive's listing to the served table; problem files are listed by name."""
+    obs = _obs(spark, root)
+    files = st.stage(rc.file_layers(listing_links(spark, root), sn.read_snapshots(tb.snapshot_files(spark, root)), obs), "file-layers")
+    lists = new_run_dir(spark, "load_reconciliation")
+    for problem in rc.PROBLEMS:
+        files.filter(problem).select("day", "file").write.parquet(st.layer_path(lists, "reports", problem))
+    silver = ob.silver_observations(obs).filter(F.col("id").isNotNull()).select("id", "source_file", "pos", "lat", "lon")
+    updates = st.latest_per_key(silver, ["id"], ["source_file", "pos"])
+    return rc.load_reconciliation(files, updates, tb.served_positions(spark, root))
+
+
 def upsert_positions(spark: SparkSession, root: str) -> DataFrame:
     """Positions of all observations merged into the served table by id; only the
     touched days are rewritten. The greatest (source_file, pos) wins a repeated id."""

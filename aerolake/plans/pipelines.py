@@ -15,6 +15,7 @@ from aerolake.operators.emissions import restated_emissions
 from aerolake.operators.files import first_files
 from aerolake.operators.fuel import clean_fuel_rates
 from aerolake.operators.observations import emergency_flag
+from aerolake.operators.privacy import publishable
 from aerolake.operators.registry import REGISTRY_COLUMNS, clean_registry, registry_periods
 from aerolake.operators.snapshots import feed_reports
 from aerolake.sinks.tables import (
@@ -192,6 +193,18 @@ def publish_positions(served: DataFrame, positions_path: str) -> None:
     write_layer(shaped, positions_path)
 
 
+def publish_public_positions(spark: SparkSession, served: DataFrame, withheld: DataFrame, root: str) -> None:
+    """Write the public positions table anew, without ``withheld`` aircraft, so that those that have become private
+    are withdrawn; the list of withheld aircraft with their reasons stays outside of it."""
+    private = stage(withheld, "withheld-aircraft")
+    private.write.mode("overwrite").parquet(layer_path(root, "served", "withheld_aircraft"))
+    rows = publishable(served, private).withColumn("day", utc_day(F.col("timestamp")))
+    # The whole table is replaced: a day may have lost all its positions.
+    rows.repartitionByRange("day", "icao", "timestamp").sortWithinPartitions("day", "icao", "timestamp").write.mode("overwrite").option(
+        "partitionOverwriteMode", "static"
+    ).partitionBy("day").parquet(layer_path(root, "public", "positions"))
+
+
 def read_positions(spark: SparkSession, positions_path: str) -> DataFrame:
     return spark.read.parquet(positions_path).select(*POSITION_COLUMNS)
 
@@ -268,15 +281,14 @@ def registry_load(spark: SparkSession, lines: DataFrame, root: str, registry_pat
 
     Returns the count of read and skipped lines per load, also written beside silver.
     """
-    clean = clean_registry(read_registry(lines))
+    clean = stage(clean_registry(read_registry(lines)), "registry")
     write_silver(clean, root, "aircraft-db", day_col="load_day")
     skipped = skipped_line_counts(lines)
     skipped.write.mode("overwrite").parquet(layer_path(root, "reports", "aircraft-db-skipped"))
-    silver = spark.read.parquet(layer_path(root, "silver", "aircraft-db"))
     upsert(
         spark,
         registry_path,
-        silver.select("icao", *REGISTRY_COLUMNS, "load_day", "line_no"),
+        clean.select("icao", *REGISTRY_COLUMNS, "load_day", "line_no"),
         keys=["icao"],
         update_cols=list(REGISTRY_COLUMNS),
         order_by=["load_day", "line_no"],
@@ -308,13 +320,12 @@ def fuel_rates_load(spark: SparkSession, docs: DataFrame, root: str, rates_path:
     bad = docs.filter(~is_json_object(F.col("doc"))).select("load_day").limit(1).collect()
     if bad:
         raise NotAJsonObject(f"fuel-rate document of {bad[0]['load_day']} is not a JSON object")
-    clean = clean_fuel_rates(read_fuel_rates(docs))
+    clean = stage(clean_fuel_rates(read_fuel_rates(docs)), "fuel-rates")
     write_silver(clean, root, "fuel-consumption", day_col="load_day")
-    silver = spark.read.parquet(layer_path(root, "silver", "fuel-consumption"))
     upsert(
         spark,
         rates_path,
-        silver.select("aircraft_type", "name", "galph", "category", "source", "load_day"),
+        clean.select("aircraft_type", "name", "galph", "category", "source", "load_day"),
         keys=["aircraft_type"],
         update_cols=["name", "galph", "category", "source"],
         order_by=["load_day"],

@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import base_name, resolve_href
 
-_A_TAG = r"(?is)<a\b[^>]*>"
 _COMMENT = r"(?s)<!--.*?-->"
-_HREF = r"""(?is)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+# A tag ends at the first '>' outside quotes.
+_A_TAG = r"""(?is)<a(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
+_VALUE = r"""(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+))"""
+# The value of the tag's own href, past all attributes before it.
+_HREF = (
+    r"""(?is)^<a(?:[\s/]++(?!href[\s=/>])[^\s=>/"']++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)*+[\s/]++href\s*=\s*""" + _VALUE
+)
+_NUMERIC_ENTITY = r"&#(?:[xX][0-9A-Fa-f]{1,6}|[0-9]{1,7});"
+
+
+def _unescaped(text: Column) -> Column:
+    """Text with character references by number, and those of markup characters, decoded."""
+    def character(entity: Column) -> Column:
+        digits = F.regexp_replace(entity, "[&#xX;]", "")
+        code = F.when(F.lower(entity).startswith("&#x"), digits).otherwise(F.conv(digits, 10, 16))
+        return F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32")
+
+    numeric = F.array_distinct(F.regexp_extract_all(text, F.lit(_NUMERIC_ENTITY), F.lit(0)))
+    text = F.aggregate(numeric, text, lambda done, entity: F.replace(done, entity, character(entity)))
+    for entity, plain in (("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
+        text = F.replace(text, F.lit(entity), F.lit(plain))
+    return text
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -24,8 +44,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     href = F.coalesce(
         *[F.nullif(F.regexp_extract("tag", _HREF, i), F.lit("")) for i in (1, 2, 3)]
     )
-    for entity, character in (("&quot;", '"'), ("&#39;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")):
-        href = F.replace(href, F.lit(entity), F.lit(character))
+    href = _unescaped(href)
     has_href = F.col("tag").rlike(_HREF)
     return tags.select(
         "page_url",

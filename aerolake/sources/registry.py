@@ -32,6 +32,16 @@ def read_registry(lines: DataFrame) -> DataFrame:
     return parsed.select("load_day", "line_no", "r.*")
 
 
+def registry_flags(lines: DataFrame) -> DataFrame:
+    """The FAA's display flags of every usable line; only a JSON ``true`` sets one."""
+    fields = "struct<icao:string,faa_pia:boolean,faa_ladd:boolean>"
+    parsed = lines.filter(line_is_object(F.col("line"))).select(
+        "load_day", "line_no", F.from_json(_trimmed(F.col("line")), fields).alias("r")
+    )
+    flags = [F.coalesce(F.col(f"r.{c}"), F.lit(False)).alias(c) for c in ("faa_pia", "faa_ladd")]
+    return parsed.select("load_day", "line_no", F.btrim("r.icao", F.lit("~")).alias("icao"), *flags).filter("icao <> ''")
+
+
 def skipped_line_counts(lines: DataFrame) -> DataFrame:
     """Per load: lines read and lines skipped as blank, malformed or not an object."""
     ok = line_is_object(F.col("line"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import utc_day
 from aerolake.operators.snapshots import explode_snapshots
-from aerolake.sinks.tables import table_exists, upsert
+from aerolake.sinks.tables import stage, table_exists, write_layer
 
 ALERT_KEY = ["hex", "day", "emergency"]
 
@@ -23,43 +23,40 @@ def emergency_reports(landed: DataFrame) -> DataFrame:
     return reports.filter(declared).select("hex", utc_day(F.col("now")).alias("day"), "emergency", "now")
 
 
-def stream_emergency_alerts(
-    spark: SparkSession,
-    landed: DataFrame,
-    summary_path: str,
-    alerts_path: str,
-    checkpoint: str,
-) -> None:
-    """Keep a per-key summary (first report time, report count) and emit an alert the
-    first time a key appears.
+def stream_emergency_alerts(spark: SparkSession, landed: DataFrame, partial_path: str, alerts_path: str, checkpoint: str) -> None:
+    """Count emergencies per key as files land, and emit an alert the first time a key appears.
 
-    The running aggregate lives in Spark's state store (update mode). Each micro-batch
-    upserts the changed keys into ``summary_path`` and writes alerts for keys the
-    summary did not hold yet under ``alerts_path/batch=<id>``; a replayed batch
-    rewrites only its own alert folder, so every key is alerted once.
+    Each micro-batch writes its own counts under ``partial_path/day=…/batch=<id>``, and alerts for
+    keys that no earlier batch has counted under ``alerts_path/batch=<id>``. Only the days that a batch
+    touches are read for that, so neither state nor work grows with the length of the stream, and
+    a replayed batch rewrites its own folders alone. ``emergency_summary`` adds the counts up.
     """
-    keyed = emergency_reports(landed).groupBy(*ALERT_KEY).agg(
-        F.min("now").alias("first_now"), F.count(F.lit(1)).alias("reports")
-    )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        if table_exists(spark, summary_path):
-            known = spark.read.parquet(summary_path).select(*ALERT_KEY)
-            fresh = changed.join(known, ALERT_KEY, "left_anti")
-        else:
-            fresh = changed
-        fresh.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(alerts_path)
-        upsert(spark, summary_path, changed, keys=ALERT_KEY, update_cols=["first_now", "reports"])
-        changed.unpersist()
+    def publish(reports: DataFrame, batch_id: int) -> None:
+        counted = stage(
+            reports.groupBy(*ALERT_KEY).agg(F.min("now").alias("first_now"), F.count(F.lit(1)).alias("reports")), "alerts"
+        )
+        fresh = counted
+        if table_exists(spark, partial_path):
+            days = [r["day"] for r in counted.select("day").distinct().collect()]
+            earlier = spark.read.parquet(partial_path).filter(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            fresh = counted.join(earlier.select(*ALERT_KEY).distinct(), ALERT_KEY, "left_anti")
+        numbered = F.lit(batch_id).cast("long")
+        write_layer(fresh.withColumn("batch", numbered), alerts_path, "batch")
+        write_layer(counted.withColumn("batch", numbered), partial_path, ("day", "batch"))
 
     query = (
-        keyed.writeStream.outputMode("update")
-        .foreachBatch(publish)
+        emergency_reports(landed)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+
+
+def emergency_summary(spark: SparkSession, partial_path: str) -> DataFrame:
+    """Per aircraft, day and code: the first report time and the number of reports so far."""
+    schema = "hex string, emergency string, first_now double, reports long, day date, batch long"
+    partial = spark.read.schema(schema).parquet(partial_path)
+    return partial.groupBy(*ALERT_KEY).agg(F.min("first_now").alias("first_now"), F.sum("reports").alias("reports"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from aerolake.plans import jobs
+from aerolake.sources.listing import page_links
 from bruteforce import folder_day, listed, table
+from bruteforce import page_links as parsed_links
 
 
 def test_listing_links_match_html_parser(spark, tables):
@@ -14,6 +16,17 @@ def test_listing_links_match_html_parser(spark, tables):
     assert ours == theirs
 
 
+def test_odd_tags_match_html_parser(spark):
+    # Made-up markup of every shape that a listing could have.
+    html = """<a title="x>y" href="1.json.gz">1</a><a-b href="no.json.gz"><abbr href="no"><A HREF = '2.json.gz' >2</A>
+    <a data-href="no" disabled href=3.json.gz>3</a><!-- <a href="no"> --><a title="href='no'" class=b href="a&#x2F;4&#46;json.gz?x=1&amp;y=&quot;&#x1F6EB;&amp;#47;">4</a>
+    <a name="top">none</a><a
+      href="./5.json.gz"
+      rel='a b'>5</a><a>none</a><a href="">empty</a><a href='it&apos;s'>6</a>"""
+    found = page_links(spark.createDataFrame([("https://example.org/", html)], "url string, html string")).orderBy("link_pos").collect()
+    assert [r["href"] for r in found] == parsed_links(html)
+
+
 def _pending(root):
     landed = set()
     for f in table(root, "snapshot_files"):

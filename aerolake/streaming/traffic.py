@@ -65,8 +65,7 @@ def stream_hourly_traffic(
         state.setTimeoutTimestamp(max(hour_end_ms, state.getCurrentWatermarkMs() + 1))
 
     rows = hourly_reports(landed, lateness_hours).withWatermark("landed_at", f"{lateness_hours} hours")
-    bucket = F.pmod(F.xxhash64("hex"), F.lit(BUCKETS)).alias("bucket")
-    hours = rows.groupBy("hour_start", bucket).applyInPandasWithState(
+    hours = rows.withColumn("bucket", F.pmod(F.xxhash64("hex"), F.lit(BUCKETS))).groupBy("hour_start", "bucket").applyInPandasWithState(
         _count_hour, HOUR_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     query = (

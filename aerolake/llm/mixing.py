@@ -13,10 +13,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.llm.text import WORD, let, staged, text_key, word_count
+from aerolake.llm.text import staged, text_key, word_count
 
 #: A prime above any number of blocks of one source, so that multiplying permutes them.
 STRIDE = 2_147_483_647
@@ -87,6 +87,7 @@ def plan_mix(
     block_words: int = 65_536,
     shard_blocks: int = 16,
     seed: int = 17,
+    whole: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The plan per document, and its draws.
 
@@ -94,7 +95,8 @@ def plan_mix(
     ``start`` (words of its source before it), ``size``, ``source_size`` and ``target``.
     The second has one row per time a document is taken: the same keys, ``words`` (fewer
     than its size only for the last document of a source), ``shard`` and ``place``, a
-    random order within the shard. A null source is a source of its own; texts without
+    random order within the shard. With ``whole``, that last document is taken whole or left out,
+    whichever comes nearer to the target. A null source is a source of its own; texts without
     words are never drawn. The same input and seed give the same mix.
     """
     sized = staged(
@@ -125,10 +127,10 @@ def plan_mix(
         .select("doc_id", "text_key", "source_no", (F.col("before") + F.col("inner")).alias("start"), "size", "source_size", "target"),
         "mix-plan",
     )
-    return plan, _draws(plan, sources, cap, block_words, shard_blocks, seed)
+    return plan, _draws(plan, sources, cap, block_words, shard_blocks, seed, whole)
 
 
-def _draws(plan: DataFrame, sources: DataFrame, cap: float, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
+def _draws(plan: DataFrame, sources: DataFrame, cap: float, block_words: int, shard_blocks: int, seed: int, whole: bool) -> DataFrame:
     wanted = F.round("target").cast("long")
     quotas = sources.select("source_no", F.ceil(wanted / block_words).alias("quota")).filter("quota > 0")
     blocks = quotas.agg(F.sum("quota")).first()[0] or 0
@@ -145,26 +147,22 @@ def _draws(plan: DataFrame, sources: DataFrame, cap: float, block_words: int, sh
         .withColumn("position", F.pmod(F.floor(F.col("at") / block_words) * STRIDE + seed, count))
         .withColumn("words", F.least(F.col("size"), wanted - F.col("at")))
     )
+    if whole:
+        drawn = drawn.filter(2 * F.col("words") >= F.col("size")).withColumn("words", F.col("size"))
     return drawn.join(places, ["source_no", "position"]).select(
         "doc_id", "text_key", "source_no", "start", "size", "words", "shard",
         F.xxhash64(F.lit(seed), "shard", "at", "source_no").alias("place"),
     )
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """The first words of a text, one space between them."""
-    return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda w: F.array_join(F.slice(w, F.lit(1), words.cast("int")), " "))
-
-
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: one row per draw with the documents' columns, ``shard`` and ``place``.
+    """The mix itself: one row per draw, always a whole document, with its columns, ``shard`` and ``place``.
 
     Write it with ``repartition("shard").sortWithinPartitions("shard", "place")``. Options are
     those of ``plan_mix``.
     """
-    _, draws = plan_mix(docs, **options)
+    _, draws = plan_mix(docs, whole=True, **options)
     keyed = docs.drop("shard", "place").withColumn("__key", text_key(F.col("text"))).dropDuplicates(["doc_id", "__key"])
-    text = F.when(F.col("x.words") < F.col("x.size"), first_words(F.col("d.text"), F.col("x.words"))).otherwise(F.col("d.text"))
     return keyed.alias("d").join(
         draws.alias("x"), F.col("d.doc_id").eqNullSafe(F.col("x.doc_id")) & (F.col("d.__key") == F.col("x.text_key"))
-    ).select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in keyed.columns if c != "__key"], "x.shard", "x.place")
+    ).select(*[F.col(f"d.`{c}`") for c in keyed.columns if c != "__key"], "x.shard", "x.place")

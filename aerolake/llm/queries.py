@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,9 +98,9 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def private_data_surrogates(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with private data replaced by surrogates."""
+    """Documents with private data replaced by surrogates. Without SURROGATE_KEY each run draws its own key."""
     docs = documents(spark, root).select("doc_id", "text")
-    return surrogates.replace_private_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    return surrogates.replace_private_data(docs, os.environ.get("SURROGATE_KEY") or secrets.token_hex())
 
 
 def shard_assignment(spark: SparkSession, root: str) -> DataFrame:

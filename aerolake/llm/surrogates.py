@@ -1,9 +1,9 @@
 """Replacing private data by surrogates of the same kind.
 
-E-mail addresses, telephone, card and social-security numbers, IP addresses and names after
-a form of address are found in whole texts, and with them every other mention of those names in
-the same text. Each distinct value gets one surrogate, derived from a secret key,
-that has its type, format, script and (for names) gender. Surrogates that clash with each
+E-mail addresses, telephone, card, bank-account and social-security numbers, IP addresses and names
+after a form of address or an introduction are found in whole texts, and with them every other mention
+of those names in the same text. Each distinct value gets one surrogate, however it is written, derived
+from a secret key, that has its type, format, script and (for names) gender. Surrogates that clash with each
 other or with a real value are drawn again, so different people stay different
 and every mention of one person stays the same person, across all documents.
 """
@@ -20,6 +20,8 @@ FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra"
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин")
 NEUTRAL = ("Dr", "Prof")
 ADDRESS = "(?:" + "|".join(FEMALE + MALE + NEUTRAL) + ")"
+#: What people say before their own name.
+INTRODUCTION = "(?:[Mm]y name is|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут)"
 #: One word of a name: no form of address, and without a possessive ending.
 NAME_WORD = rf"(?!{ADDRESS}(?!\p{{L}}))\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}})(?!s(?!\p{{L}})))+"
 ABROAD = r"(?:\+|00(?=[1-9]))\d{1,3}[ .-]?(?:\(0\)[ .-]?)?"
@@ -36,15 +38,19 @@ PHONES = (
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
     "address": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)",
+    "address6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![\w:])",
+    "account": r"(?<!\w)[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){3}(?!\w)",
     "phone": r"(?=[+(\d])(?<![\w+])(?:" + "|".join(PHONES) + ")",
-    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}}){ADDRESS}\.?\x20){NAME_WORD}(?:\x20{NAME_WORD}){{0,2}}",
+    "name": rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:{ADDRESS}\.?|{INTRODUCTION})\x20){NAME_WORD}(?:\x20{NAME_WORD}){{0,2}}",
 }
 ANY = "|".join(KINDS.values())
 LONE_WORD = r"(?<!\p{L})" + NAME_WORD
 CONSONANTS = {"latin": "bdfgklmnprstvz", "cyrillic": "бвгдклмнпрстфз"}
 VOWELS = {"latin": "aeiou", "cyrillic": "аеиоу"}
+#: Kinds that may be written with different separators and letter case; their letters and digits decide.
+GROUPED = ("phone", "card", "social", "account")
 ENDINGS = {"latin": {"f": "a", "m": "o", "n": "en"}, "cyrillic": {"f": "а", "m": "ор", "n": "ин"}}
 
 
@@ -77,6 +83,24 @@ def mentions(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), found.alias("found")).filter("found is not null")
 
 
+def _plain(kind: Column, value: Column) -> Column:
+    """The form in which values of a kind are compared."""
+    return F.when(kind.isin(*GROUPED), F.lower(F.regexp_replace(value, r"[^\p{Alnum}]", ""))).otherwise(F.lower(value))
+
+
+def _grouped_like(written: Column, surrogate: Column) -> Column:
+    """The letters and digits of ``surrogate`` in the place of those of ``written``."""
+    def place(i: Column) -> Column:
+        return F.length(F.regexp_replace(F.left(written, i + 1), r"[^\p{Alnum}]", ""))
+
+    return F.array_join(
+        F.transform(
+            F.split(written, ""), lambda c, i: F.when(F.regexp_like(c, F.lit(r"^\p{Alnum}$")), F.substring(surrogate, place(i), F.lit(1))).otherwise(c)
+        ),
+        "",
+    )
+
+
 def _surrogate(key: str, attempt: int) -> Column:
     """The surrogate of (kind, gender, value); later attempts give others, and longer names."""
     value, kind, gender = F.lower("value"), F.col("kind"), F.col("gender")
@@ -107,7 +131,11 @@ def _surrogate(key: str, attempt: int) -> Column:
 
     return (
         F.when(kind == "email", F.concat(same_format(F.substring_index(value, "@", 1)), F.lit("@"), F.left(letters, F.lit(6)), F.lit(".example.org")))
-        .when(kind == "address", F.concat_ws(".", F.lit("10"), *[(number(i) % 254 + 1).cast("string") for i in range(3)]))
+        # A private network at first; other addresses where a corpus has too many for it.
+        .when(kind == "address", F.concat_ws(
+            ".", (number(3) % 223 + 1 if attempt else F.lit(10)).cast("string"), *[(number(i) % 254 + 1).cast("string") for i in range(3)]
+        ))
+        .when(kind == "address6", F.concat(F.lit("fd00"), *[F.concat(F.lit(":"), F.substring(code, 4 * i + 1, 4)) for i in range(7)]))
         .when(kind != "name", same_format(value))
         .when(F.regexp_like("value", F.lit(r"\p{IsCyrillic}")), name("cyrillic")).otherwise(name("latin"))
     )
@@ -182,14 +210,15 @@ def replace_private_data(docs: DataFrame, key: str) -> DataFrame:
         _one_gender(found.select("doc_id", "text_key", F.posexplode("found").alias("i", "m")).select("doc_id", "text_key", "i", "m.*"))
         .withColumn("words", F.when(named, F.split("value", " ")).otherwise(F.array("value")))
         .select("doc_id", "text_key", "i", "kind", "gender", F.size("words").alias("n"), F.posexplode("words").alias("j", "word"))
-        .withColumn("value", F.when(named, F.lower("word")).otherwise(F.col("word")))
+        .withColumn("value", _plain(F.col("kind"), F.col("word")))
         # A surname does not tell a gender; a word alone is one, unless the text has it as a given name.
         .withColumn("gender", F.when(named & (F.col("j") == F.col("n") - 1), "n").otherwise(F.col("gender")))
         .withColumn("gender", F.when(F.col("n") == 1, F.min("gender").over(same_word)).otherwise(F.col("gender")))
     )
     known = distinct_surrogates(words.select("kind", "gender", "value").distinct(), key)
     part = F.struct(
-        "j", F.when(named, _as_written(F.col("word"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("by"),
+        "j", F.when(F.col("kind").isin(*GROUPED), _grouped_like(F.col("word"), _as_written(F.col("word"), F.col("surrogate"))))
+        .when(named, _as_written(F.col("word"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("by"),
         F.when(named, F.struct("value", "gender", "surrogate")).alias("name"),
     )
     whole = (

@@ -221,3 +221,22 @@ def test_telephone_numbers_of_any_grouping(spark):
         called, rest = re.fullmatch(r"Call (.+) 10\.\d+\.\d+\.\d+ or not, (.*)", found[i]["text"]).groups()
         assert re.sub(r"\d", "0", called) == re.sub(r"\d", "0", number) and called != number
         assert rest == others and found[i]["n_replaced"] == 2
+
+
+def test_one_surrogate_however_a_value_is_written(spark):
+    # All people, numbers and addresses here are made up.
+    texts = [
+        "Anna.Berg@example.org, +1 (555) 010-2030, DE00 1234 5678 9012 3456 78, 4000 0000 0000 0002, 2001:db8:0:0:0:0:0:7.",
+        "anna.berg@example.org, +15550102030, DE00123456789012345678, 4000-0000-0000-0002, 2001:DB8:0:0:0:0:0:7.",
+        "Hello, my name is John Smith. Smith wrote it at 12:30:45; std::cout, AB12, f(a::b).",
+    ]
+    found = by_id(surrogates.replace_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    first, second = (found[i]["text"] for i in (0, 1))
+    for before, after in zip(texts, (first, second)):
+        parts = list(zip(before.rstrip(".").split(", "), after.rstrip(".").split(", "), strict=True))
+        assert all(a.lower() != b.lower() for a, b in parts)
+        assert [re.sub("[0-9]", "0", re.sub("[A-Z]", "A", a)) for a, _ in parts[1:4]] == [re.sub("[0-9]", "0", re.sub("[A-Z]", "A", b)) for _, b in parts[1:4]]
+    plain = [re.sub(r"[^\w,@.:]", "", text).lower() for text in (first, second)]
+    assert plain[0] == plain[1]
+    name = re.fullmatch(r"Hello, my name is (\w+) (\w+)\. (\w+) wrote it at 12:30:45; std::cout, AB12, f\(a::b\)\.", found[2]["text"])
+    assert name and name[2] == name[3] != "Smith" and name[1] != "John"

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import co2_when_known, hours_from_positions, month_start, report_instant, utc_day
-from aerolake.operators.joins import join_small
 
 
 def hours_flown(positions: DataFrame) -> DataFrame:
@@ -28,11 +27,11 @@ def with_co2(hours: DataFrame, types: DataFrame, rates: DataFrame) -> DataFrame:
     """Adds ``co2`` to (icao, day, hours_flown) rows.
 
     ``types`` is one row per icao with its type; ``rates`` one row per aircraft type
-    (bounded by the number of designators, so it is broadcast behind a size check).
+    (few, so Spark broadcasts them by their size).
     """
     typed = hours.join(types.select("icao", F.col("type").alias("_type")), "icao", "left")
     r = rates.select(F.col("aircraft_type").alias("_type"), F.col("galph").alias("_galph"))
-    rated = join_small(typed, r, "_type", "left")
+    rated = typed.join(r, "_type", "left")
     co2 = co2_when_known(F.col("hours_flown"), F.col("_type"), F.col("_galph"))
     return rated.withColumn("co2", co2).drop("_type", "_galph")
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime
 import re
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from aerolake.plans import jobs
 from aerolake.runtime import new_run_dir
 from aerolake.sinks.tables import read_layer, write_layer
@@ -39,9 +41,17 @@ def test_day_filter_prunes_partitions(spark):
     assert picked.count() == 1
 
 
-def test_flight_segments_scan_reports_once(spark, tables):
-    text = formatted(jobs.flight_segments(spark, tables))
-    assert len(re.findall(r"Scan parquet", text)) <= 1
+def test_flight_segments_scan_reports_once(spark, tables, monkeypatch):
+    scans = []
+    checkpoint = DataFrame.checkpoint
+
+    def watched(df, *args):
+        scans.append(len(re.findall(r"^\(\d+\) Scan parquet", formatted(df), re.M)))
+        return checkpoint(df, *args)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", watched)
+    after = formatted(jobs.flight_segments(spark, tables))
+    assert scans == [1] and "Scan parquet" not in after
 
 
 def test_statistics_stay_in_generated_code(spark, tables):

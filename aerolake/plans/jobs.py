@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from aerolake.functions import utc_day
 from aerolake.operators import aircraft as ac
 from aerolake.operators.category_model import categorize, fit_category_model, profile_features
-from aerolake.operators import airfields as routes
+from aerolake.operators import airfields as fd
 from aerolake.operators import airframes as af
 from aerolake.operators import area as ar
 from aerolake.operators import emissions as em
@@ -247,7 +247,7 @@ def flight_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def flight_routes(spark: SparkSession, root: str) -> DataFrame:
     """Every flight with its departure and arrival airfield, found from where aircraft stand and taxi."""
-    return routes.flight_routes(_obs(spark, root))
+    return fd.flight_routes(_obs(spark, root))
 
 
 def simplified_tracks(spark: SparkSession, root: str) -> DataFrame:

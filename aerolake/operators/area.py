@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from aerolake.functions import nan_to_null, utc_day
 from aerolake.sinks.tables import write_layer
 
-TILE_DEGREES = 10
-_BITS = 6  # enough for 36 tiles around the globe
+TILE_DEGREES = 20
+_BITS = 5  # enough for 18 tiles around the globe
 _FINE = 1 << 10  # steps of the curve within a tile, on each axis
 
 
@@ -49,7 +49,7 @@ def _tile_number(row: int, column: int) -> int:
 
 
 def write_by_place(positions: DataFrame, path: str) -> None:
-    """Write all positions in folders of UTC day and ten-degree tile, in the order of a finer curve within each.
+    """Write all positions in folders of UTC day and twenty-degree tile, in the order of a finer curve within each.
 
     A busy tile is split over several files, whose statistics tell them apart. Positions without coordinates have a
     folder of their own.

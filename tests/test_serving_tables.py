@@ -58,7 +58,7 @@ def test_any_area_and_few_files(spark):
     small.collect()
     whole = spark.read.parquet(path)
     whole.collect()
-    assert files_read(small) <= 1 < 500 < files_read(whole)
+    assert files_read(small) <= 1 < 300 < files_read(whole)
 
 
 def test_private_aircraft_match_python(spark, tables):

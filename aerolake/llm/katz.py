@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.text import staged
+from aerolake.llm.text import discard, free_shuffles, staged
 from aerolake.llm.token_blocks import REQUESTS, Block, answered, ask, key_totals, part_count, per_block, table, token_blocks
 
 #: Counts above this are reliable and stay as they are.
@@ -95,7 +95,8 @@ def log_probabilities(docs: DataFrame, training: str) -> DataFrame:
     and ``score`` (log10 by the model). A null text is an empty one. Without any training
     text every token is certain and scores 0.
     """
-    blocks = token_blocks(docs, mark=training)
+    # Large blocks: each lists its distinct pairs once.
+    blocks = token_blocks(docs, mark=training, block_bytes=8_000_000)
     parts = part_count(blocks)
 
     def total(amounts: str, keys: str) -> DataFrame:
@@ -103,7 +104,9 @@ def log_probabilities(docs: DataFrame, training: str) -> DataFrame:
             s = Sequence(block)
             return ask(block.block, getattr(s, keys), getattr(s, amounts)(), parts)
 
-        return staged(key_totals(per_block(blocks, request, REQUESTS), parts, np.int32, histogram=RELIABLE + 1), "token-counts")
+        counts = staged(key_totals(per_block(blocks, request, REQUESTS), parts, np.int32, histogram=RELIABLE + 1), "token-counts")
+        free_shuffles(docs.sparkSession)
+        return counts
 
     words, pairs = total("word_counts", "keys"), total("pair_counts", "pairs")
     word_corpus, pair_corpus = Counted(words), Counted(pairs)
@@ -150,7 +153,12 @@ def log_probabilities(docs: DataFrame, training: str) -> DataFrame:
             SCORES,
         )
 
-    sums = key_totals(blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(histories, REQUESTS), parts, np.float64, width=2)
+    # Each step is written, so that the shuffle files behind it are gone before the next one needs the disk.
+    asked = staged(blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(histories, REQUESTS), "history-requests")
+    free_shuffles(docs.sparkSession)
+    sums = staged(key_totals(asked, parts, np.float64, width=2), "history-sums")
+    discard(asked)
+    free_shuffles(docs.sparkSession)
     everything = known.union(sums.withColumn("what", F.lit(2).cast("long")))
     scored = blocks.groupBy("block").cogroup(everything.groupBy("block")).applyInArrow(score, SCORES)
     return scored.withColumn("held_out", F.col("held_out") == 1)

@@ -6,6 +6,8 @@ and carriage return; a word is a longest run of other characters.
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +64,13 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of all frames that are out of reach, before a step that needs the disk."""
+    gc.collect()
+    time.sleep(0.5)  # the gateway passes released frames on to the JVM every tenth of a second
+    spark.sparkContext._jvm.System.gc()
+
+
 def discard(table: DataFrame) -> None:
     """Delete a staged table. Frames built on it can't be read afterwards, so what they are for must be written."""
     _folders.remove(table.staged_at)

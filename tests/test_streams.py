@@ -13,6 +13,7 @@ from aerolake.plans import pipelines as pl
 from aerolake.runtime import new_run_dir
 from aerolake.streaming import ingest
 from aerolake.streaming.sources import landed_files
+from aerolake.streaming.traffic import hourly_traffic_so_far, stream_hourly_traffic
 
 NOON = 1709294400  # 2024-03-01 12:00 UTC
 
@@ -27,6 +28,15 @@ def land(folder, numbers, lat=1.0):
         os.utime(path, (NOON + n + 1, NOON + n + 1))
 
 
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    land(tmp_path, range(130))
+    out, checkpoint = f"{tmp_path}/traffic", f"{tmp_path}/checkpoint"
+    stream_hourly_traffic(spark, landed_files(spark, str(tmp_path)), out, checkpoint)
+    assert [tuple(r)[1:] for r in hourly_traffic_so_far(spark, out, checkpoint).collect()] == [(2, 260)]
+    taken = [n for n in os.listdir(f"{checkpoint}/sources/0") if not n.startswith(".")]
+    assert taken == ["0"]
+
+
 def test_ingest_merges_the_positions_table_once_a_run(spark, tmp_path, monkeypatch):
     root = new_run_dir(spark, "stream-test")
     table, merged = f"{root}/served/positions", []

@@ -12,6 +12,7 @@ from aerolake.functions import position_id
 from aerolake.plans import pipelines as pl
 from aerolake.runtime import new_run_dir
 from aerolake.streaming import ingest
+from aerolake.streaming.alerts import emergency_summary, stream_emergency_alerts
 from aerolake.streaming.sources import landed_files
 from aerolake.streaming.traffic import hourly_traffic_so_far, stream_hourly_traffic
 
@@ -24,7 +25,7 @@ def land(folder, numbers, lat=1.0):
     for n in numbers:
         path = f"{folder}/readsb-hist/2024/03/01/{n:06}Z.json"
         with open(path, "w") as out:
-            json.dump({"now": NOON + n, "aircraft": [{"hex": "abc123", "lat": lat, "lon": n}, {"hex": "def456", "timestamp": NOON, "lat": n, "lon": 2.0}]}, out)
+            json.dump({"now": NOON + n, "aircraft": [{"hex": "abc123", "lat": lat, "lon": n}, {"hex": "def456", "timestamp": NOON, "lat": n, "lon": 2.0, "emergency": "general"}]}, out)
         os.utime(path, (NOON + n + 1, NOON + n + 1))
 
 
@@ -37,6 +38,15 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert taken == ["0"]
 
 
+def test_alerts_of_a_backlog_take_one_micro_batch(spark, tmp_path):
+    land(tmp_path, range(130))
+    counts, alerts = f"{tmp_path}/counts", f"{tmp_path}/alerts"
+    stream_emergency_alerts(spark, landed_files(spark, str(tmp_path)), counts, alerts, f"{tmp_path}/checkpoint")
+    assert [(r["hex"], r["first_now"], r["reports"]) for r in emergency_summary(spark, counts).collect()] == [("def456", NOON, 130)]
+    assert [r["batch"] for r in spark.read.parquet(alerts).collect()] == [0]
+    assert os.listdir(f"{tmp_path}/checkpoint/commits").count("1") == 0
+
+
 def test_ingest_merges_the_positions_table_once_a_run(spark, tmp_path, monkeypatch):
     root = new_run_dir(spark, "stream-test")
     table, merged = f"{root}/served/positions", []

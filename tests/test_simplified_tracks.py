@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from aerolake.operators import simplify
 from aerolake.operators.simplify import needed_points, simplified_tracks
 from aerolake.plans import jobs
 from bruteforce import table
@@ -113,3 +114,11 @@ def test_odd_tracks_whole_and_in_stretches(spark, made_up):
 def test_two_points_and_one():
     v = np.array([vector(0, 0), vector(0, 1)])
     assert needed_points(v, 1e-4) == [0, 1] and needed_points(v[:1], 1e-4) == [0]
+
+
+def test_jumping_positions_are_tested_together(monkeypatch):
+    dice, calls, off_line = random.Random(3), [], simplify.off_line
+    v = np.array([vector(dice.uniform(-80, 80), dice.uniform(-180, 180)) for _ in range(2000)])
+    monkeypatch.setattr(simplify, "off_line", lambda *args: calls.append(1) or off_line(*args))
+    assert needed_points(v, 1e-4) == list(range(2000))
+    assert len(calls) < 50

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.functions import utc_day
 from aerolake.operators.snapshots import explode_snapshots
 from aerolake.sinks.tables import stage, table_exists, write_layer
+from aerolake.streaming.sources import drain
 
 ALERT_KEY = ["hex", "day", "emergency"]
 
@@ -45,14 +46,7 @@ def stream_emergency_alerts(spark: SparkSession, landed: DataFrame, partial_path
         write_layer(fresh.withColumn("batch", numbered), alerts_path, "batch")
         write_layer(counted.withColumn("batch", numbered), partial_path, ("day", "batch"))
 
-    query = (
-        emergency_reports(landed)
-        .writeStream.foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain(spark, emergency_reports(landed).writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint))
 
 
 def emergency_summary(spark: SparkSession, partial_path: str) -> DataFrame:

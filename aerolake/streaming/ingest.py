@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from aerolake.operators.snapshots import feed_reports
 from aerolake.plans.pipelines import POSITION_COLUMNS, POSITION_ORDER, history_positions
 from aerolake.sinks.tables import latest_per_key, layer_path, merge_rows, rows_not_in, stage, table_exists, upsert
+from aerolake.streaming.sources import drain
 
 #: Reports of a micro-batch that one task writes.
 REPORTS_PER_TASK = 200_000
@@ -46,13 +47,7 @@ def incremental_ingest(
         finally:
             reports.unpersist()
 
-    query = (
-        landed.writeStream.foreachBatch(load_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    drain(spark, landed.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))
     merge_updates(spark, root, positions_path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aerolake.functions import utc_hour_start
 from aerolake.operators.snapshots import explode_snapshots
+from aerolake.streaming.sources import drain
 
 HOUR_SCHEMA = "hour_start timestamp, bucket long, aircraft long, reports long"
 
@@ -68,14 +69,7 @@ def stream_hourly_traffic(
     hours = rows.withColumn("bucket", F.pmod(F.xxhash64("hex"), F.lit(BUCKETS))).groupBy("hour_start", "bucket").applyInPandasWithState(
         _count_hour, HOUR_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
-    query = (
-        hours.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
-    query.awaitTermination()
+    drain(spark, hours.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint), out_path)
 
 
 def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:

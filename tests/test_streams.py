@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from aerolake.functions import position_id
 from aerolake.plans import pipelines as pl
 from aerolake.runtime import new_run_dir
-from aerolake.streaming import ingest
+from aerolake.streaming import alerts, ingest
 from aerolake.streaming.alerts import emergency_summary, stream_emergency_alerts
-from aerolake.streaming.sources import landed_files
+from aerolake.streaming.sources import LISTING_TASKS, landed_files
 from aerolake.streaming.traffic import hourly_traffic_so_far, stream_hourly_traffic
 
 NOON = 1709294400  # 2024-03-01 12:00 UTC
@@ -47,6 +47,18 @@ def test_alerts_of_a_backlog_take_one_micro_batch(spark, tmp_path):
     assert os.listdir(f"{tmp_path}/checkpoint/commits").count("1") == 0
 
 
+def test_looking_up_the_files_of_a_micro_batch_takes_few_tasks(spark, tmp_path, monkeypatch):
+    land(tmp_path, range(130))
+    context, stage, runs = spark.sparkContext, alerts.stage, []
+    monkeypatch.setattr(alerts, "stage", lambda df, name: runs.append(context.getLocalProperty("spark.jobGroup.id")) or stage(df, name))
+    before = spark.conf.get(LISTING_TASKS)
+    stream_emergency_alerts(spark, landed_files(spark, str(tmp_path)), f"{tmp_path}/counts", f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup(runs[0]) for s in status.getJobInfo(job).stageIds]
+    assert 1 < max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS) == before
+
+
 def test_ingest_merges_the_positions_table_once_a_run(spark, tmp_path, monkeypatch):
     root = new_run_dir(spark, "stream-test")
     table, merged = f"{root}/served/positions", []
